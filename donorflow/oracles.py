@@ -1,0 +1,12 @@
+"""Reference SQL (DuckDB dialect) for queries whose result plain SQL can state.
+
+Each statement reads the donor tables registered as views under their own
+names and returns the same columns as the Spark query of the same name. The
+tests run both and compare them; the SQL is written independently of the
+DataFrame code (windows and plain joins instead of the aggregations used by
+the engine).
+"""
+
+from __future__ import annotations
+
+ORACLE_SQL: dict[str, str] = {}
