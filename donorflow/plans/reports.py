@@ -177,3 +177,27 @@ def tag_giving(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often two mapped tags share a record."""
     return reports.tag_cooccurrence(canonical_tags(spark, data_dir))
+
+
+def households_by_email(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Households: constituent ids connected through shared valid addresses."""
+    from donorflow.operators.households import connected_ids
+
+    t = _tables(spark, data_dir)
+    nodes = t.constituents.where(t.constituents.patron_id.isNotNull()).select("patron_id").distinct()
+    held = _held(spark, data_dir).join(nodes, "patron_id", "left_semi")
+    return connected_ids(nodes, held)
+
+
+def fuzzy_duplicate_constituents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of different ids sharing a normalised name, address or name and entry day."""
+    from donorflow.operators.matching import fuzzy_duplicates
+
+    return fuzzy_duplicates(_tables(spark, data_dir).constituents)
+
+
+def late_donation_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct gift lines that reached the export more than 30 days after the gift day."""
+    from donorflow.streaming.gifts import late_lines
+
+    return late_lines(_tables(spark, data_dir).donations)
