@@ -30,8 +30,14 @@ def running_sums(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     staged = df.select("*", *[expr.alias(f"_v_{name}") for name, expr in values.items()])
-    ranged = staged.repartitionByRange(n, *[F.col(c) for c in keys + order]).withColumn(
-        "_chunk", F.spark_partition_id()
+    # The chunk id is written down with the rows (a reliable checkpoint in the
+    # shared folder), so both uses below see the same chunks even if adaptive
+    # execution would coalesce the range partitions differently, and a lost
+    # executor does not change them.
+    ranged = (
+        staged.repartitionByRange(n, *[F.col(c) for c in keys + order])
+        .withColumn("_chunk", F.spark_partition_id())
+        .checkpoint()
     )
     inside = Window.partitionBy("_chunk", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.select(

@@ -2,11 +2,416 @@
 
 Each statement reads the donor tables registered as views under their own
 names and returns the same columns as the Spark query of the same name. The
-tests run both and compare them; the SQL is written independently of the
-DataFrame code (windows and plain joins instead of the aggregations used by
-the engine).
+tests run both and compare them. The SQL follows the written definitions
+directly (row_number windows, literal pair enumeration for the second
+address, unnest and join for the tag mapping) rather than the aggregation
+shortcuts the Spark operators use, so the two do not share a method.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from donorflow.functions.text import WHITE_SPACE
+from donorflow.settings import (
+    AMOUNT_PATTERN,
+    EMAIL_PATTERN,
+    ENTRY_DATE_LAYOUTS,
+    GIFT_DATE_PATTERN,
+    MISSING_VALUE_TOKENS,
+    NON_COMPANY_WORDS,
+)
+
+
+def _q(s: str) -> str:
+    return "'" + s.replace("'", "''") + "'"
+
+
+_WS = "||".join(f"chr({ord(c)})" for c in WHITE_SPACE)
+_TOKENS = ", ".join(_q(t) for t in MISSING_VALUE_TOKENS)
+_STRFTIME = {"Mmm d, yyyy": "%b %d, %Y", "M/d/yyyy H:mm": "%m/%d/%Y %H:%M", "M/d/yyyy": "%m/%d/%Y", "yyyy-MM-dd": "%Y-%m-%d"}
+
+
+def _nt(c: str) -> str:
+    return f"CASE WHEN {c} IN ({_TOKENS}) THEN NULL ELSE {c} END AS {c}"
+
+
+def _strip(x: str) -> str:
+    return f"trim({x}, {_WS})"
+
+
+def _amount(x: str) -> str:
+    s = _strip(f"replace(replace({x}, '$', ''), ',', '')")
+    r = f"round(try_cast({s} AS DECIMAL(38,10)), 2)"
+    return f"CASE WHEN regexp_full_match({s}, {_q(AMOUNT_PATTERN)}) AND abs({r}) < 1e16 THEN {r}::DECIMAL(18,2) END"
+
+
+def _gift_date(x: str) -> str:
+    return f"CASE WHEN regexp_full_match({x}, {_q(GIFT_DATE_PATTERN)}) THEN try_strptime({x}, '%Y-%m-%d')::DATE END"
+
+
+def _entry_ts(x: str) -> str:
+    arms = " ".join(
+        f"WHEN regexp_full_match({x}, {_q(p)}) THEN try_strptime({x}, {_q(_STRFTIME[name])})"
+        for name, p, _ in ENTRY_DATE_LAYOUTS
+    )
+    return f"CASE {arms} END"
+
+
+def _layout(x: str) -> str:
+    arms = " ".join(
+        f"WHEN regexp_full_match({x}, {_q(p)}) AND try_strptime({x}, {_q(_STRFTIME[name])}) IS NOT NULL THEN {_q(name)}"
+        for name, p, _ in ENTRY_DATE_LAYOUTS
+    )
+    return f"CASE WHEN {x} IS NULL THEN 'null' {arms} ELSE 'unparseable' END"
+
+
+def _well(x: str) -> str:
+    return f"coalesce(length({x}) <= 254 AND regexp_full_match({x}, {_q(EMAIL_PATTERN)}), false)"
+
+
+def _dom(x: str) -> str:
+    return f"lower(string_split({x}, '@')[-1])"
+
+
+def _money(x: str) -> str:
+    return (
+        f"CASE WHEN {x} IS NULL THEN NULL ELSE '$' || CASE WHEN {x} < 0 THEN '-' ELSE '' END"
+        f" || format('{{:,}}', floor(abs({x}))::HUGEINT) || '.'"
+        f" || lpad(((abs({x}) * 100)::HUGEINT % 100)::VARCHAR, 2, '0') END"
+    )
+
+
+_C_COLS = ("first_name", "last_name", "date_entered", "primary_email", "company", "salutation", "job_title", "tags", "marital_status")
+_D_COLS = ("amount_raw", "donation_date", "payment_method", "campaign", "status")
+
+BASE = f"""
+c AS (SELECT row_seq, patron_id, {", ".join(_nt(x) for x in _C_COLS)} FROM constituents),
+e AS (SELECT row_seq, patron_id, {_nt("email")} FROM emails),
+d0 AS (SELECT row_seq, patron_id, {", ".join(_nt(x) for x in _D_COLS)}, received_at FROM donations),
+d AS (SELECT row_seq, patron_id, amount_raw, {_amount("amount_raw")} AS amount, donation_date,
+             {_gift_date("donation_date")} AS gift_date, payment_method, campaign, status, received_at FROM d0),
+v AS (SELECT lower(domain) AS domain, coalesce(bool_and(deliverable), true) AS deliverable
+      FROM domain_status WHERE domain IS NOT NULL GROUP BY 1),
+ef AS (SELECT e.row_seq, e.patron_id, e.email, {_dom("e.email")} AS domain, {_well("e.email")} AS well_formed,
+              coalesce(v.deliverable, true) AS deliverable
+       FROM e LEFT JOIN v ON {_dom("e.email")} = v.domain),
+ve AS (SELECT row_seq, patron_id, email FROM ef WHERE well_formed AND deliverable),
+fv AS (SELECT patron_id, email FROM (
+         SELECT patron_id, email, row_number() OVER (PARTITION BY patron_id ORDER BY row_seq) AS rn
+         FROM ve WHERE patron_id IS NOT NULL) WHERE rn = 1),
+pv AS (SELECT c.row_seq, c.patron_id, c.primary_email,
+              {_well("c.primary_email")} AND coalesce(v.deliverable, true) AS primary_valid
+       FROM c LEFT JOIN v ON {_dom("c.primary_email")} = v.domain),
+p1 AS (SELECT pv.row_seq, pv.patron_id, CASE WHEN pv.primary_valid THEN pv.primary_email ELSE fv.email END AS email1
+       FROM pv LEFT JOIN fv ON pv.patron_id = fv.patron_id),
+cand AS (SELECT p1.patron_id, ve.email,
+                row_number() OVER (PARTITION BY p1.patron_id ORDER BY p1.row_seq, ve.row_seq) AS rn
+         FROM p1 JOIN ve ON p1.patron_id = ve.patron_id WHERE p1.email1 IS DISTINCT FROM ve.email),
+p2 AS (SELECT p1.row_seq, p1.patron_id, p1.email1, s.email AS email2
+       FROM p1 LEFT JOIN (SELECT patron_id, email FROM cand WHERE rn = 1) s ON p1.patron_id = s.patron_id),
+paid AS (SELECT row_seq, patron_id, amount, gift_date, payment_method, campaign, received_at FROM d WHERE status = 'Paid'),
+life AS (SELECT patron_id, coalesce(sum(amount), 0)::DECIMAL(28,2) AS lifetime, count(*) AS paid_lines
+         FROM paid WHERE patron_id IS NOT NULL GROUP BY patron_id),
+latest AS (SELECT patron_id, row_seq, gift_date, amount FROM (
+             SELECT *, row_number() OVER (PARTITION BY patron_id ORDER BY gift_date DESC NULLS LAST, row_seq) AS rn
+             FROM paid WHERE patron_id IS NOT NULL) WHERE rn = 1),
+summary AS (SELECT l.patron_id, {_money("l.lifetime")} AS lifetime_donations,
+                   strftime(t.gift_date, '%Y-%m-%d') AS most_recent_donation_date,
+                   {_money("t.amount")} AS most_recent_donation_amount
+            FROM life l JOIN latest t ON l.patron_id = t.patron_id),
+tm AS (SELECT name, mapped_name FROM (
+         SELECT {_strip("name")} AS name, {_strip("mapped_name")} AS mapped_name,
+                row_number() OVER (PARTITION BY {_strip("name")} ORDER BY row_seq DESC) AS rn
+         FROM tag_mapping WHERE name IS NOT NULL AND mapped_name IS NOT NULL) WHERE rn = 1),
+pieces AS (SELECT row_seq, {_strip("piece")} AS piece FROM (
+             SELECT row_seq, unnest(string_split(tags, ',')) AS piece FROM c WHERE tags IS NOT NULL)),
+mapped AS (SELECT p.row_seq, coalesce(tm.mapped_name, p.piece) AS t FROM pieces p LEFT JOIN tm ON p.piece = tm.name),
+ct AS (SELECT row_seq, array_to_string(list_sort(list_distinct(list(t))), ', ') AS tags FROM mapped GROUP BY row_seq),
+canon AS (SELECT c.row_seq, c.patron_id, ct.tags FROM c LEFT JOIN ct ON c.row_seq = ct.row_seq),
+tagrows AS (SELECT row_seq, patron_id, unnest(string_split(tags, ', ')) AS tag FROM canon WHERE tags IS NOT NULL)
+"""
+
+_TYPE = (
+    "CASE WHEN c.first_name IS NOT NULL AND c.last_name IS NOT NULL THEN 'Person' "
+    f"WHEN c.company IS NOT NULL AND lower(c.company) NOT IN ({', '.join(_q(w) for w in NON_COMPANY_WORDS)}) "
+    "THEN 'Company' ELSE 'Unknown' END"
+)
+_BACKGROUND = (
+    "coalesce(trim(concat_ws('; ', CASE WHEN c.job_title IS NOT NULL THEN 'Job Title: ' || c.job_title END, "
+    "CASE WHEN c.marital_status IS NOT NULL AND c.marital_status <> 'Unknown' "
+    "THEN 'Marital Status: ' || c.marital_status END), '; '), '')"
+)
+
+
+def _with(body: str) -> str:
+    return f"WITH {BASE}\n{body}"
+
+
+PROFILES_SQL = _with(
+    f"""SELECT c.row_seq, c.patron_id, {_TYPE} AS type, c.first_name, c.last_name, c.company,
+       strftime({_entry_ts("c.date_entered")}, '%Y-%m-%d %H:%M:%S') AS created_at,
+       p2.email1, p2.email2, c.salutation AS title, canon.tags, {_BACKGROUND} AS background_info,
+       s.lifetime_donations, s.most_recent_donation_date, s.most_recent_donation_amount
+FROM c JOIN p2 ON c.row_seq = p2.row_seq JOIN canon ON c.row_seq = canon.row_seq
+LEFT JOIN summary s ON c.patron_id = s.patron_id"""
+)
+
+TAG_COUNTS_SQL = _with("SELECT tag AS tag_name, count(*) AS tag_count FROM tagrows GROUP BY tag ORDER BY tag_count DESC, tag_name")
+
+ISSUES_SQL = _with(
+    f"""SELECT 'donations' AS source, 'amount_malformed' AS rule, 'fatal' AS severity, patron_id, amount_raw AS value
+FROM d WHERE amount_raw IS NOT NULL AND amount IS NULL
+UNION ALL SELECT 'donations', 'amount_non_positive', 'warning', patron_id, amount_raw FROM d WHERE amount_raw IS NULL OR amount <= 0
+UNION ALL SELECT 'constituents', 'duplicate_patron_id', 'warning', patron_id, count(*)::VARCHAR
+  FROM c WHERE patron_id IS NOT NULL GROUP BY patron_id HAVING count(*) > 1
+UNION ALL SELECT 'tag_mapping', 'tag_mapping_unavailable', 'warning', NULL, NULL WHERE (SELECT count(*) FROM tag_mapping) = 0
+UNION ALL SELECT 'emails', 'email_invalid', 'warning', patron_id, email FROM ef WHERE NOT (well_formed AND deliverable)
+UNION ALL SELECT 'constituents', 'primary_email_missing', 'warning', patron_id, NULL FROM c WHERE primary_email IS NULL
+UNION ALL SELECT 'constituents', 'primary_email_invalid', 'warning', patron_id, primary_email
+  FROM pv WHERE primary_email IS NOT NULL AND NOT primary_valid
+UNION ALL SELECT 'constituents', 'date_unparseable', 'warning', patron_id, date_entered
+  FROM c WHERE date_entered IS NOT NULL AND {_entry_ts("date_entered")} IS NULL
+UNION ALL SELECT 'donations', 'date_unparseable', 'warning', patron_id, donation_date
+  FROM d WHERE donation_date IS NOT NULL AND gift_date IS NULL"""
+)
+
+ORACLE_SQL: dict[str, str] = {
+    "profiles": PROFILES_SQL,
+    "tag_counts": TAG_COUNTS_SQL,
+    "issues": ISSUES_SQL,
+    "null_tokens": _with("SELECT * FROM c"),
+    "scan_constituents": _with("SELECT * FROM c"),
+    "scan_emails": _with("SELECT * FROM e"),
+    "scan_donations": _with("SELECT * FROM d"),
+    "clean_amounts": _with("SELECT row_seq, amount_raw, amount FROM d"),
+    "normalize_dates": _with(
+        f"SELECT row_seq, date_entered, {_entry_ts('date_entered')} AS created_at, "
+        f"strftime({_entry_ts('date_entered')}, '%Y-%m-%d %H:%M:%S') AS created_text FROM c"
+    ),
+    "date_format_mix": _with(f"SELECT {_layout('date_entered')} AS layout, count(*) AS records FROM c GROUP BY 1"),
+    "constituent_type": _with(f"SELECT c.row_seq, c.patron_id, {_TYPE} AS type FROM c"),
+    "background_info": _with(f"SELECT c.row_seq, {_BACKGROUND} AS background_info FROM c"),
+    "canonical_tags": _with("SELECT row_seq, patron_id, tags FROM canon"),
+    "constituent_tags": _with(
+        "SELECT row_seq, generate_subscripts(string_split(tags, ', '), 1)::INT AS pos, patron_id, "
+        "unnest(string_split(tags, ', ')) AS tag FROM canon WHERE tags IS NOT NULL"
+    ),
+    "load_tag_mapping": _with("SELECT name, mapped_name FROM tm"),
+    "domain_verdicts": _with("SELECT domain, deliverable FROM v"),
+    "email_syntax": _with("SELECT row_seq, email, well_formed FROM ef"),
+    "email_deliverability": _with("SELECT row_seq, domain, deliverable FROM ef"),
+    "valid_emails": _with("SELECT row_seq, patron_id, email FROM ve"),
+    "first_valid_email": _with("SELECT patron_id, email FROM fv"),
+    "primary_email": _with("SELECT row_seq, patron_id, email1 FROM p1"),
+    "secondary_email": _with("SELECT row_seq, patron_id, email1, email2 FROM p2"),
+    "paid_donations": _with("SELECT * FROM paid"),
+    "lifetime_donations": _with("SELECT * FROM life"),
+    "latest_donation": _with("SELECT * FROM latest"),
+    "donation_summary": _with("SELECT * FROM summary"),
+    "constituent_giving": _with(
+        "SELECT c.row_seq, c.patron_id, s.lifetime_donations, s.most_recent_donation_date, "
+        "s.most_recent_donation_amount FROM c LEFT JOIN summary s ON c.patron_id = s.patron_id"
+    ),
+    "duplicate_ids": _with(
+        "SELECT patron_id, count(*) AS rows FROM c WHERE patron_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1"
+    ),
+    "malformed_amounts": _with("SELECT row_seq, patron_id, amount_raw FROM d WHERE amount_raw IS NOT NULL AND amount IS NULL"),
+    "non_positive_amounts": _with(
+        "SELECT row_seq, patron_id, amount_raw, amount FROM d WHERE amount_raw IS NULL OR amount <= 0"
+    ),
+    "validation_report": _with(
+        """SELECT rule, severity, findings, findings = 0 OR severity = 'warning' AS passed FROM (
+  SELECT 'header_mismatch' AS rule, 'fatal' AS severity, 0::BIGINT AS findings
+  UNION ALL SELECT 'amount_malformed', 'fatal', count(*) FROM d WHERE amount_raw IS NOT NULL AND amount IS NULL
+  UNION ALL SELECT 'duplicate_patron_id', 'warning', count(*) FROM (
+      SELECT patron_id FROM c WHERE patron_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'amount_non_positive', 'warning', count(*) FROM d WHERE amount_raw IS NULL OR amount <= 0)"""
+    ),
+    "status_breakdown": _with(
+        "SELECT status, count(*) AS lines, coalesce(sum(amount), 0)::DECIMAL(28,2) AS amount_total, "
+        "coalesce(status = 'Paid', false) AS counted FROM d GROUP BY status"
+    ),
+    "giving_by_campaign_year": _with(
+        "SELECT campaign, year(gift_date)::INT AS year, count(*) AS lines, coalesce(sum(amount), 0)::DECIMAL(28,2) AS total, "
+        "count(DISTINCT patron_id) AS donors FROM paid WHERE gift_date IS NOT NULL GROUP BY 1, 2"
+    ),
+    "monthly_giving": _with(
+        "SELECT date_trunc('month', gift_date)::DATE AS month, count(*) AS lines, coalesce(sum(amount), 0)::DECIMAL(28,2) AS total, "
+        "count(DISTINCT patron_id) AS donors FROM paid WHERE gift_date IS NOT NULL GROUP BY 1"
+    ),
+    "payment_method_mix": _with(
+        "SELECT payment_method, year(gift_date)::INT AS year, count(*) AS lines, "
+        "coalesce(sum(amount), 0)::DECIMAL(28,2) AS total FROM paid WHERE gift_date IS NOT NULL GROUP BY 1, 2"
+    ),
+    "gift_size_bands": _with(
+        """SELECT band, count(*) AS lines, sum(amount)::DECIMAL(28,2) AS total FROM (
+  SELECT amount, CASE WHEN amount <= 0 THEN 'non_positive' WHEN amount < 100 THEN 'under_100'
+    WHEN amount < 1000 THEN '100_to_999' WHEN amount < 10000 THEN '1000_to_9999' ELSE '10000_plus' END AS band
+  FROM paid WHERE amount IS NOT NULL) GROUP BY band"""
+    ),
+    "donor_tiers": _with(
+        """SELECT tier, count(*) AS donors, sum(lifetime)::DECIMAL(28,2) AS total FROM (
+  SELECT lifetime, CASE WHEN lifetime < 100 THEN 'under_100' WHEN lifetime < 1000 THEN '100_to_999'
+    WHEN lifetime < 10000 THEN '1000_to_9999' WHEN lifetime < 100000 THEN '10000_to_99999' ELSE '100000_plus' END AS tier
+  FROM life) GROUP BY tier"""
+    ),
+    "refund_rate_by_campaign": _with(
+        """SELECT campaign, paid, refunded, CASE WHEN paid + refunded > 0 THEN refunded::DOUBLE / (paid + refunded) END AS refund_rate
+FROM (SELECT campaign, count(*) FILTER (WHERE status = 'Paid') AS paid,
+             count(*) FILTER (WHERE status = 'Refunded') AS refunded FROM d GROUP BY campaign)"""
+    ),
+    "top_donors": _with(
+        "SELECT rank::INT AS rank, patron_id, lifetime FROM (SELECT row_number() OVER (ORDER BY lifetime DESC, patron_id) AS rank, "
+        "patron_id, lifetime FROM life) WHERE rank <= 100"
+    ),
+    "gifts_per_donor_histogram": _with(
+        "SELECT paid_lines AS gifts, count(*) AS donors FROM life GROUP BY paid_lines"
+    ),
+    "orphan_donations": _with(
+        """SELECT patron_id, count(*) AS lines, count(*) FILTER (WHERE status = 'Paid') AS paid_lines,
+       coalesce(sum(amount) FILTER (WHERE status = 'Paid'), 0)::DECIMAL(28,2) AS paid_total
+FROM d WHERE patron_id IS NOT NULL AND patron_id NOT IN (SELECT patron_id FROM c WHERE patron_id IS NOT NULL)
+GROUP BY patron_id"""
+    ),
+    "orphan_emails": _with(
+        "SELECT row_seq, patron_id, email FROM e WHERE patron_id IS NOT NULL "
+        "AND patron_id NOT IN (SELECT patron_id FROM c WHERE patron_id IS NOT NULL)"
+    ),
+    "redelivered_donations": "SELECT row_seq, count(*) AS copies FROM donations GROUP BY row_seq HAVING count(*) > 1",
+}
+
+
+def _extra(name: str, ctes: str, body: str) -> None:
+    ORACLE_SQL[name] = f"WITH {BASE}, {ctes}\n{body}"
+
+
+_extra(
+    "donor_retention",
+    """dy AS (SELECT DISTINCT patron_id, year(gift_date)::INT AS year FROM paid
+        WHERE patron_id IS NOT NULL AND gift_date IS NOT NULL)""",
+    """SELECT a.year, count(*) AS donors, count(b.patron_id) AS retained, count(b.patron_id)::DOUBLE / count(*) AS rate
+FROM dy a LEFT JOIN dy b ON a.patron_id = b.patron_id AND b.year = a.year + 1
+WHERE a.year < (SELECT max(year) FROM dy) GROUP BY a.year""",
+)
+_extra(
+    "new_donors_by_year",
+    """dated AS (SELECT * FROM paid WHERE patron_id IS NOT NULL AND gift_date IS NOT NULL),
+firsts AS (SELECT patron_id, min(year(gift_date))::INT AS year FROM dated GROUP BY patron_id)""",
+    """SELECT f.year, count(DISTINCT f.patron_id) AS new_donors, coalesce(sum(x.amount), 0)::DECIMAL(28,2) AS first_year_total
+FROM firsts f LEFT JOIN dated x ON x.patron_id = f.patron_id AND year(x.gift_date) = f.year GROUP BY f.year""",
+)
+_extra(
+    "lapsed_donors",
+    """latest_day AS (SELECT max(gift_date) AS as_of FROM paid),
+lastg AS (SELECT patron_id, max(gift_date) AS last_gift FROM paid WHERE patron_id IS NOT NULL GROUP BY 1)""",
+    """SELECT l.patron_id, l.last_gift, (a.as_of - l.last_gift)::INT AS days_since, life.lifetime
+FROM lastg l, latest_day a, life WHERE life.patron_id = l.patron_id AND l.last_gift IS NOT NULL
+AND (a.as_of - l.last_gift) > 365""",
+)
+_extra(
+    "campaign_donor_rank",
+    """pc AS (SELECT campaign, patron_id, coalesce(sum(amount), 0)::DECIMAL(28,2) AS total FROM paid
+       WHERE campaign IS NOT NULL AND patron_id IS NOT NULL GROUP BY 1, 2)""",
+    """SELECT campaign, rank::INT AS rank, patron_id, total FROM (
+  SELECT *, row_number() OVER (PARTITION BY campaign ORDER BY total DESC, patron_id) AS rank FROM pc) WHERE rank <= 10""",
+)
+_extra(
+    "yoy_donor_change",
+    """py AS (SELECT patron_id, year(gift_date)::INT AS year, coalesce(sum(amount), 0)::DECIMAL(28,2) AS total FROM paid
+       WHERE patron_id IS NOT NULL AND gift_date IS NOT NULL GROUP BY 1, 2),
+keys AS (SELECT patron_id, year FROM py UNION SELECT patron_id, year + 1 FROM py)""",
+    """SELECT k.patron_id, k.year, coalesce(a.total, 0)::DECIMAL(28,2) AS total, coalesce(b.total, 0)::DECIMAL(28,2) AS previous,
+       (coalesce(a.total, 0) - coalesce(b.total, 0))::DECIMAL(29,2) AS change
+FROM keys k LEFT JOIN py a ON a.patron_id = k.patron_id AND a.year = k.year
+LEFT JOIN py b ON b.patron_id = k.patron_id AND b.year = k.year - 1
+WHERE k.year <= (SELECT max(year) FROM py)""",
+)
+_extra(
+    "rolling_12_month_giving",
+    """pm AS (SELECT patron_id, date_trunc('month', gift_date)::DATE AS month, coalesce(sum(amount), 0)::DECIMAL(28,2) AS month_total
+       FROM paid WHERE patron_id IS NOT NULL AND gift_date IS NOT NULL GROUP BY 1, 2)""",
+    """SELECT a.patron_id, a.month, a.month_total, sum(b.month_total)::DECIMAL(28,2) AS rolling_total
+FROM pm a JOIN pm b ON a.patron_id = b.patron_id AND b.month > a.month - INTERVAL 12 MONTH AND b.month <= a.month
+GROUP BY a.patron_id, a.month, a.month_total""",
+)
+_extra(
+    "donor_running_totals",
+    """dl AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY row_seq) AS k FROM paid) WHERE k = 1
+       AND patron_id IS NOT NULL AND gift_date IS NOT NULL AND amount IS NOT NULL)""",
+    """SELECT row_seq, patron_id, gift_date, amount,
+       row_number() OVER (PARTITION BY patron_id ORDER BY gift_date, row_seq) AS gift_no,
+       sum(amount) OVER (PARTITION BY patron_id ORDER BY gift_date, row_seq ROWS UNBOUNDED PRECEDING)::DECIMAL(28,2) AS running_total
+FROM dl""",
+)
+_extra(
+    "giving_episodes",
+    """dl AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY row_seq) AS k FROM paid) WHERE k = 1
+       AND patron_id IS NOT NULL AND gift_date IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(gift_date) OVER w IS NULL OR gift_date - lag(gift_date) OVER w > 365 THEN 1 ELSE 0 END AS s
+      FROM dl WINDOW w AS (PARTITION BY patron_id ORDER BY gift_date, row_seq)),
+ep AS (SELECT *, sum(s) OVER (PARTITION BY patron_id ORDER BY gift_date, row_seq ROWS UNBOUNDED PRECEDING)::INT AS episode FROM g)""",
+    """SELECT patron_id, episode, min(gift_date) AS first_gift, max(gift_date) AS last_gift, count(*) AS lines,
+       coalesce(sum(amount), 0)::DECIMAL(28,2) AS total FROM ep GROUP BY patron_id, episode""",
+)
+_extra(
+    "tag_giving",
+    "tr AS (SELECT DISTINCT row_seq, patron_id, tag FROM tagrows)",
+    """SELECT tr.tag, count(*) AS records, count(life.patron_id) AS donor_records,
+       coalesce(sum(life.lifetime), 0)::DECIMAL(28,2) AS giving
+FROM tr LEFT JOIN life ON tr.patron_id = life.patron_id GROUP BY tr.tag""",
+)
+_extra(
+    "tag_cooccurrence",
+    "tr AS (SELECT DISTINCT row_seq, tag FROM tagrows)",
+    """SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS records FROM tr a JOIN tr b ON a.row_seq = b.row_seq AND a.tag < b.tag
+GROUP BY 1, 2""",
+)
+_extra(
+    "unmapped_tags",
+    "up AS (SELECT * FROM pieces WHERE piece NOT IN (SELECT name FROM tm))",
+    "SELECT piece AS tag, count(*) AS uses, count(DISTINCT row_seq) AS records FROM up GROUP BY piece",
+)
+_extra(
+    "shared_email_addresses",
+    """held AS (SELECT lower(email) AS address, patron_id FROM ve WHERE patron_id IS NOT NULL
+  UNION SELECT lower(primary_email), patron_id FROM pv WHERE primary_valid AND patron_id IS NOT NULL)""",
+    "SELECT address, count(DISTINCT patron_id) AS patrons FROM held GROUP BY address HAVING count(DISTINCT patron_id) >= 2",
+)
+_extra(
+    "email_domain_report",
+    "er AS (SELECT ef.*, v.deliverable AS verdict FROM ef LEFT JOIN v ON ef.domain = v.domain WHERE ef.email IS NOT NULL)",
+    """SELECT domain, count(*) AS addresses, count(*) FILTER (WHERE NOT well_formed) AS malformed,
+       count(*) FILTER (WHERE verdict = false) AS undeliverable, bool_or(verdict IS NOT NULL) AS listed
+FROM er GROUP BY domain""",
+)
+_extra(
+    "constituent_type_counts",
+    f"ty AS (SELECT c.patron_id, {_TYPE} AS type FROM c)",
+    """SELECT type, count(*) AS records, count(life.patron_id) AS donors FROM ty LEFT JOIN life ON ty.patron_id = life.patron_id
+GROUP BY type""",
+)
+_extra(
+    "late_donation_lines",
+    """dl AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY row_seq) AS k FROM d) WHERE k = 1 AND gift_date IS NOT NULL),
+lt AS (SELECT *, epoch(received_at) - epoch((gift_date + 1)::TIMESTAMP) AS late_s FROM dl)""",
+    "SELECT row_seq, patron_id, gift_date, received_at, floor(late_s / 86400)::INT AS days_late FROM lt WHERE late_s > 30 * 86400",
+)
+_extra(
+    "duplicate_id_conflicts",
+    f"""dup AS (SELECT patron_id FROM c WHERE patron_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1),
+lng AS (SELECT c.patron_id, f.field, f.value FROM c JOIN dup ON c.patron_id = dup.patron_id,
+        LATERAL (VALUES {", ".join(f"('{x}', c.{x})" for x in _C_COLS)}) AS f(field, value))""",
+    """SELECT patron_id, field, (count(DISTINCT value) + max(CASE WHEN value IS NULL THEN 1 ELSE 0 END))::BIGINT AS distinct_values
+FROM lng GROUP BY patron_id, field HAVING count(DISTINCT value) + max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) > 1""",
+)
+_extra(
+    "rfm_segments",
+    """dn AS (SELECT patron_id, max(gift_date) AS last_gift, count(*) AS frequency, coalesce(sum(amount), 0)::DECIMAL(28,2) AS monetary
+       FROM paid WHERE patron_id IS NOT NULL GROUP BY 1 HAVING max(gift_date) IS NOT NULL),
+ao AS (SELECT max(last_gift) AS as_of, count(*) AS n FROM dn),
+sc AS (SELECT dn.*, (ao.as_of - dn.last_gift)::INT AS recency_days, ao.n FROM dn, ao)""",
+    """SELECT patron_id, recency_days, frequency, monetary,
+  (1 + floor(5 * (rank() OVER (ORDER BY recency_days DESC) - 1) / n))::INT AS r_score,
+  (1 + floor(5 * (rank() OVER (ORDER BY frequency) - 1) / n))::INT AS f_score,
+  (1 + floor(5 * (rank() OVER (ORDER BY monetary) - 1) / n))::INT AS m_score
+FROM sc""",
+)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from donorflow.operators import contacts, giving, quality, reports, tags
 from donorflow.plans.core import _tables, canonical_tags, constituent_tags, paid_donations
 from donorflow.settings import DEFAULT_RULES
-from donorflow.operators.cleaning import constituent_type
+from donorflow.operators import cleaning
 
 
 def giving_by_campaign_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +163,7 @@ def shared_email_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 def constituent_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per type, with and without giving."""
     t = _tables(spark, data_dir)
-    typed = t.constituents.select("patron_id", constituent_type(DEFAULT_RULES).alias("type"))
+    typed = t.constituents.select("patron_id", cleaning.constituent_type(DEFAULT_RULES).alias("type"))
     return reports.constituent_type_counts(typed, giving.lifetime_donations(giving.paid(t.donations, DEFAULT_RULES)))
 
 

@@ -1,0 +1,34 @@
+"""Each query with reference SQL gives the same multiset of rows as DuckDB."""
+
+import pytest
+
+from donorflow.oracles import ORACLE_SQL
+from donorflow.plans import core, reports
+from tests.helpers import diff, duckdb_rows, rows_of
+
+QUERY_FUNCTIONS = {
+    name: getattr(mod, name)
+    for mod in (core, reports)
+    for name in dir(mod)
+    if name in ORACLE_SQL and getattr(getattr(mod, name), "__module__", "") == mod.__name__
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(QUERY_FUNCTIONS))
+def test_matches_reference_sql(spark, data_root, folder, name):
+    data_dir = f"{data_root}/{folder}"
+    df = QUERY_FUNCTIONS[name](spark, data_dir)
+    cols, expected = duckdb_rows(data_dir, ORACLE_SQL[name])
+    assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
+    got = rows_of(df.collect())
+    want = rows_of(expected)
+    only_spark, only_sql = diff(got, want)
+    assert got == want, f"{name}: spark-only {only_spark}, sql-only {only_sql}"
+
+
+def test_tag_counts_order(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    got = [tuple(r) for r in core.tag_counts(spark, data_dir).collect()]
+    _, want = duckdb_rows(data_dir, ORACLE_SQL["tag_counts"])
+    assert got == [tuple(r) for r in want]
