@@ -26,6 +26,9 @@ def connected_ids(nodes: DataFrame, holdings: DataFrame, max_rounds: int = 200)
     nodes: one column patron_id (distinct). holdings: (address, patron_id),
     distinct, restricted to nodes.
     """
+    # The holdings are read twice per round; written down once, a round no
+    # longer re-derives them from the exports.
+    holdings = holdings.select("address", "patron_id").checkpoint()
     labels = nodes.select("patron_id", F.col("patron_id").alias("label")).checkpoint()
     for _ in range(max_rounds):
         address_min = holdings.join(labels, "patron_id").groupBy("address").agg(F.min("label").alias("a_label"))
