@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from donorflow.session import checkpointed
+
 
 def connected_ids(nodes: DataFrame, holdings: DataFrame, max_rounds: int = 200) -> DataFrame:
     """(patron_id, household_id, size) for every node.
@@ -28,8 +30,8 @@ def connected_ids(nodes: DataFrame, holdings: DataFrame, max_rounds: int = 200)
     """
     # The holdings are read twice per round; written down once, a round no
     # longer re-derives them from the exports.
-    holdings = holdings.select("address", "patron_id").checkpoint()
-    labels = nodes.select("patron_id", F.col("patron_id").alias("label")).checkpoint()
+    holdings = checkpointed(holdings.select("address", "patron_id"))
+    labels = checkpointed(nodes.select("patron_id", F.col("patron_id").alias("label")))
     for _ in range(max_rounds):
         address_min = holdings.join(labels, "patron_id").groupBy("address").agg(F.min("label").alias("a_label"))
         via_address = (
@@ -38,14 +40,13 @@ def connected_ids(nodes: DataFrame, holdings: DataFrame, max_rounds: int = 200)
         stepped = labels.join(via_address, "patron_id", "left").select(
             "patron_id", F.least(F.col("label"), F.coalesce(F.col("n_label"), F.col("label"))).alias("label")
         )
-        jumped = (
+        jumped = checkpointed(
             stepped.alias("s")
             .join(stepped.alias("t"), F.col("s.label") == F.col("t.patron_id"), "left")
             .select(
                 F.col("s.patron_id").alias("patron_id"),
                 F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"),
             )
-            .checkpoint()
         )
         changed = (
             jumped.alias("n")

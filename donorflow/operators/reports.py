@@ -15,6 +15,7 @@ from donorflow.functions.money import TOTAL_TYPE
 from donorflow.operators import contacts, giving
 from donorflow.operators.lookup import broadcast_if_small
 from donorflow.operators.sequences import count_below, running_sums
+from donorflow.session import checkpointed
 from donorflow.settings import DEFAULT_RULES, Rules
 
 def _dated() -> Column:
@@ -163,9 +164,10 @@ def rfm_segments(paid: DataFrame) -> DataFrame:
         )
         .where(F.col("last_gift").isNotNull())
     )
-    as_of = donors.agg(F.max("last_gift")).scalar()
-    n = donors.agg(F.count(F.lit(1))).scalar()
-    scored = donors.withColumn("recency_days", F.datediff(as_of, F.col("last_gift")).cast("int"))
+    # Written down once: the scores below read the donors several times.
+    donors = checkpointed(donors)
+    as_of, n = donors.agg(F.max("last_gift"), F.count(F.lit(1))).first()
+    scored = donors.withColumn("recency_days", F.datediff(F.lit(as_of).cast("date"), F.col("last_gift")).cast("int"))
     # Larger recency is worse, so count donors with larger recency via its negation.
     scored = scored.withColumn("_neg_recency", -F.col("recency_days"))
     scored = count_below(scored, "frequency", "_f_below")

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from donorflow.session import checkpointed
+
 
 def running_sums(
     df: DataFrame,
@@ -34,10 +36,8 @@ def running_sums(
     # shared folder), so both uses below see the same chunks even if adaptive
     # execution would coalesce the range partitions differently, and a lost
     # executor does not change them.
-    ranged = (
-        staged.repartitionByRange(n, *[F.col(c) for c in keys + order])
-        .withColumn("_chunk", F.spark_partition_id())
-        .checkpoint()
+    ranged = checkpointed(
+        staged.repartitionByRange(n, *[F.col(c) for c in keys + order]).withColumn("_chunk", F.spark_partition_id())
     )
     inside = Window.partitionBy("_chunk", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.select(

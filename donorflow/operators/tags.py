@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from donorflow.functions import strip
 from donorflow.operators.lookup import bounded_rows, broadcast_if_small
+from donorflow.session import checkpointed
 from donorflow.settings import DEFAULT_RULES, Rules
 
 # Largest mapping applied as an in-row map literal.
@@ -165,7 +166,7 @@ def mapping_closure(mapping: DataFrame, max_rounds: int = 10_000) -> DataFrame:
             (F.col("done") | ~step).alias("done"),
         )
         # Cut the lineage now and then so long chains do not grow the plan.
-        state = state.checkpoint() if round_no % 20 == 19 else state.cache()
+        state = checkpointed(state) if round_no % 20 == 19 else state.cache()
         if previous is not None:
             previous.unpersist()
         previous = state

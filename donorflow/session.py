@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -32,6 +32,16 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The DataFrame written down in the shared folder, with its lineage cut.
+
+    A reliable checkpoint: the rows survive the loss of the executors that
+    computed them, and later uses read them back instead of recomputing.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named sub-folder of the shared folder."""
     base = shared_dir(spark)
