@@ -14,6 +14,7 @@ from donorflow.operators import cleaning, contacts, giving, quality, tags
 from donorflow.plans.profiles import build_profiles
 from donorflow.sources import tables as src
 from donorflow.settings import DEFAULT_RULES
+from donorflow.plans.sql_parts import BACKGROUND_LINE, CONSTITUENT_TYPE, entry_layout, entry_timestamp, with_cleaned
 
 
 def _tables(spark: SparkSession, data_dir: str) -> src.DonorTables:
@@ -32,31 +33,49 @@ def scan_constituents(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tables(spark, data_dir).constituents
 
 
+SCAN_CONSTITUENTS_SQL = with_cleaned("SELECT * FROM c")
+
+
 def scan_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed addresses bound by name; row_seq is the priority order."""
     return _tables(spark, data_dir).emails
 
 
+SCAN_EMAILS_SQL = with_cleaned("SELECT * FROM e")
+
+
 def scan_donations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gift lines with typed amount and gift date next to the raw text."""
     return _tables(spark, data_dir).donations
 
 
+SCAN_DONATIONS_SQL = with_cleaned("SELECT * FROM d")
+
+
 def null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Constituents with every missing-value token turned into null."""
     return _tables(spark, data_dir).constituents
 
 
+NULL_TOKENS_SQL = with_cleaned("SELECT * FROM c")
+
+
 def load_tag_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stripped target per stripped tag name."""
     return tags.load_tag_mapping(_tables(spark, data_dir).tag_mapping)
 
 
+LOAD_TAG_MAPPING_SQL = with_cleaned("SELECT name, mapped_name FROM tm")
+
+
 def domain_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One deliverability verdict per lower-cased domain."""
     return contacts.domain_verdicts(_tables(spark, data_dir).domain_status)
 
 
+DOMAIN_VERDICTS_SQL = with_cleaned("SELECT domain, deliverable FROM v")
+
+
 def check_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing or unexpected columns of the three donor exports."""
     return quality.check_headers(spark, _columns(spark, data_dir))
@@ -70,11 +89,20 @@ def clean_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tables(spark, data_dir).donations.select("row_seq", "amount_raw", "amount")
 
 
+CLEAN_AMOUNTS_SQL = with_cleaned("SELECT row_seq, amount_raw, amount FROM d")
+
+
 def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entry dates parsed from their mixed layouts and rendered to the second."""
     return cleaning.normalize_dates(_tables(spark, data_dir).constituents, DEFAULT_RULES)
 
 
+NORMALIZE_DATES_SQL = with_cleaned(
+    f"SELECT row_seq, date_entered, {entry_timestamp('date_entered')} AS created_at, "
+    f"strftime({entry_timestamp('date_entered')}, '%Y-%m-%d %H:%M:%S') AS created_text FROM c"
+)
+
+
 def constituent_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Person, Company or Unknown for each record."""
     return _tables(spark, data_dir).constituents.select(
@@ -82,16 +110,25 @@ def constituent_type(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+CONSTITUENT_TYPE_SQL = with_cleaned(f"SELECT c.row_seq, c.patron_id, {CONSTITUENT_TYPE} AS type FROM c")
+
+
 def background_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """The background line composed from job title and marital status."""
     return _tables(spark, data_dir).constituents.select("row_seq", cleaning.background_info().alias("background_info"))
 
 
+BACKGROUND_INFO_SQL = with_cleaned(f"SELECT c.row_seq, {BACKGROUND_LINE} AS background_info FROM c")
+
+
 def date_format_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per entry-date layout, with unparseable and null ones."""
     return cleaning.date_layouts(_tables(spark, data_dir).constituents, DEFAULT_RULES)
 
 
+DATE_FORMAT_MIX_SQL = with_cleaned(f"SELECT {entry_layout('date_entered')} AS layout, count(*) AS records FROM c GROUP BY 1")
+
+
 # Tags
 
 
@@ -102,22 +139,40 @@ def canonical_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.canonical_tags(records, tags.load_tag_mapping(t.tag_mapping), DEFAULT_RULES)
 
 
+CANONICAL_TAGS_SQL = with_cleaned("SELECT row_seq, patron_id, tags FROM canon")
+
+
 def constituent_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per record and canonical tag piece."""
     return tags.explode_tags(canonical_tags(spark, data_dir))
 
 
+CONSTITUENT_TAGS_SQL = with_cleaned(
+    "SELECT row_seq, generate_subscripts(string_split(tags, ', '), 1)::INT AS pos, patron_id, "
+    "unnest(string_split(tags, ', ')) AS tag FROM canon WHERE tags IS NOT NULL"
+)
+
+
 def tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile rows per mapped tag, most frequent first."""
     return tags.count_tags(canonical_tags(spark, data_dir))
 
 
+TAG_COUNTS_SQL = with_cleaned("SELECT tag AS tag_name, count(*) AS tag_count FROM tagrows GROUP BY tag ORDER BY tag_count DESC, tag_name")
+
+
 def unmapped_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tags in use that the mapping does not cover."""
     t = _tables(spark, data_dir)
     return tags.unmapped_tags(t.constituents, tags.load_tag_mapping(t.tag_mapping), DEFAULT_RULES)
 
 
+UNMAPPED_TAGS_SQL = with_cleaned(
+    "SELECT piece AS tag, count(*) AS uses, count(DISTINCT row_seq) AS records FROM up GROUP BY piece",
+    "up AS (SELECT * FROM pieces WHERE piece NOT IN (SELECT name FROM tm))",
+)
+
+
 def tag_mapping_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mapping entries that are overridden, chained, empty or padded."""
     return tags.mapping_conflicts(_tables(spark, data_dir).tag_mapping)
@@ -142,21 +197,33 @@ def email_syntax(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+EMAIL_SYNTAX_SQL = with_cleaned("SELECT row_seq, email, well_formed FROM ef")
+
+
 def email_deliverability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each listed address's domain accepts mail."""
     return _flagged(_tables(spark, data_dir)).select("row_seq", "domain", "deliverable")
 
 
+EMAIL_DELIVERABILITY_SQL = with_cleaned("SELECT row_seq, domain, deliverable FROM ef")
+
+
 def valid_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed addresses that are well formed and deliverable."""
     return contacts.valid_emails(_flagged(_tables(spark, data_dir)))
 
 
+VALID_EMAILS_SQL = with_cleaned("SELECT row_seq, patron_id, email FROM ve")
+
+
 def first_valid_email(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patron's first valid listed address in file order."""
     return contacts.first_valid_email(valid_emails(spark, data_dir))
 
 
+FIRST_VALID_EMAIL_SQL = with_cleaned("SELECT patron_id, email FROM fv")
+
+
 def _resolved(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     verdicts = contacts.domain_verdicts(t.domain_status)
@@ -170,11 +237,17 @@ def primary_email(spark: SparkSession, data_dir: str) -> DataFrame:
     return _resolved(spark, data_dir).select("row_seq", "patron_id", "email1")
 
 
+PRIMARY_EMAIL_SQL = with_cleaned("SELECT row_seq, patron_id, email1 FROM p1")
+
+
 def secondary_email(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's repaired primary and its patron's second address."""
     return _resolved(spark, data_dir).select("row_seq", "patron_id", "email1", "email2")
 
 
+SECONDARY_EMAIL_SQL = with_cleaned("SELECT row_seq, patron_id, email1, email2 FROM p2")
+
+
 # Giving
 
 
@@ -183,21 +256,33 @@ def paid_donations(spark: SparkSession, data_dir: str) -> DataFrame:
     return giving.paid(_tables(spark, data_dir).donations, DEFAULT_RULES)
 
 
+PAID_DONATIONS_SQL = with_cleaned("SELECT * FROM paid")
+
+
 def lifetime_donations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each donor's exact sum of paid gifts."""
     return giving.lifetime_donations(paid_donations(spark, data_dir))
 
 
+LIFETIME_DONATIONS_SQL = with_cleaned("SELECT * FROM life")
+
+
 def latest_donation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each donor's most recent paid gift."""
     return giving.latest_donation(paid_donations(spark, data_dir))
 
 
+LATEST_DONATION_SQL = with_cleaned("SELECT * FROM latest")
+
+
 def donation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Formatted lifetime total and latest gift per donor."""
     return giving.donation_summary(paid_donations(spark, data_dir))
 
 
+DONATION_SUMMARY_SQL = with_cleaned("SELECT * FROM summary")
+
+
 def constituent_giving(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record with its patron's giving summary."""
     t = _tables(spark, data_dir)
@@ -207,6 +292,12 @@ def constituent_giving(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+CONSTITUENT_GIVING_SQL = with_cleaned(
+    "SELECT c.row_seq, c.patron_id, s.lifetime_donations, s.most_recent_donation_date, "
+    "s.most_recent_donation_amount FROM c LEFT JOIN summary s ON c.patron_id = s.patron_id"
+)
+
+
 # The profile table and the quality gate
 
 
@@ -215,6 +306,16 @@ def profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_profiles(_tables(spark, data_dir), DEFAULT_RULES)
 
 
+PROFILES_SQL = with_cleaned(
+    f"""SELECT c.row_seq, c.patron_id, {CONSTITUENT_TYPE} AS type, c.first_name, c.last_name, c.company,
+       strftime({entry_timestamp("c.date_entered")}, '%Y-%m-%d %H:%M:%S') AS created_at,
+       p2.email1, p2.email2, c.salutation AS title, canon.tags, {BACKGROUND_LINE} AS background_info,
+       s.lifetime_donations, s.most_recent_donation_date, s.most_recent_donation_amount
+FROM c JOIN p2 ON c.row_seq = p2.row_seq JOIN canon ON c.row_seq = canon.row_seq
+LEFT JOIN summary s ON c.patron_id = s.patron_id"""
+)
+
+
 def issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data-quality finding of the migration."""
     t = _tables(spark, data_dir)
@@ -230,22 +331,63 @@ def issues(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+ISSUES_SQL = with_cleaned(
+    f"""SELECT 'donations' AS source, 'amount_malformed' AS rule, 'fatal' AS severity, patron_id, amount_raw AS value
+FROM d WHERE amount_raw IS NOT NULL AND amount IS NULL
+UNION ALL SELECT 'donations', 'amount_non_positive', 'warning', patron_id, amount_raw FROM d WHERE amount_raw IS NULL OR amount <= 0
+UNION ALL SELECT 'constituents', 'duplicate_patron_id', 'warning', patron_id, count(*)::VARCHAR
+  FROM c WHERE patron_id IS NOT NULL GROUP BY patron_id HAVING count(*) > 1
+UNION ALL SELECT 'tag_mapping', 'tag_mapping_unavailable', 'warning', NULL, NULL WHERE (SELECT count(*) FROM tag_mapping) = 0
+UNION ALL SELECT 'emails', 'email_invalid', 'warning', patron_id, email FROM ef WHERE NOT (well_formed AND deliverable)
+UNION ALL SELECT 'constituents', 'primary_email_missing', 'warning', patron_id, NULL FROM c WHERE primary_email IS NULL
+UNION ALL SELECT 'constituents', 'primary_email_invalid', 'warning', patron_id, primary_email
+  FROM pv WHERE primary_email IS NOT NULL AND NOT primary_valid
+UNION ALL SELECT 'constituents', 'date_unparseable', 'warning', patron_id, date_entered
+  FROM c WHERE date_entered IS NOT NULL AND {entry_timestamp("date_entered")} IS NULL
+UNION ALL SELECT 'donations', 'date_unparseable', 'warning', patron_id, donation_date
+  FROM d WHERE donation_date IS NOT NULL AND gift_date IS NULL"""
+)
+
+
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four gate checks and whether each passed."""
     t = _tables(spark, data_dir)
     return quality.validation_report(spark, _columns(spark, data_dir), t.constituents, t.donations)
 
 
+VALIDATION_REPORT_SQL = with_cleaned(
+    """SELECT rule, severity, findings, findings = 0 OR severity = 'warning' AS passed FROM (
+  SELECT 'header_mismatch' AS rule, 'fatal' AS severity, 0::BIGINT AS findings
+  UNION ALL SELECT 'amount_malformed', 'fatal', count(*) FROM d WHERE amount_raw IS NOT NULL AND amount IS NULL
+  UNION ALL SELECT 'duplicate_patron_id', 'warning', count(*) FROM (
+      SELECT patron_id FROM c WHERE patron_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'amount_non_positive', 'warning', count(*) FROM d WHERE amount_raw IS NULL OR amount <= 0)"""
+)
+
+
 def duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patron ids found on more than one record."""
     return quality.duplicate_ids(_tables(spark, data_dir).constituents)
 
 
+DUPLICATE_IDS_SQL = with_cleaned(
+    "SELECT patron_id, count(*) AS rows FROM c WHERE patron_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1"
+)
+
+
 def malformed_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gift lines whose amount text is not money."""
     return quality.malformed_amounts(_tables(spark, data_dir).donations)
 
 
+MALFORMED_AMOUNTS_SQL = with_cleaned("SELECT row_seq, patron_id, amount_raw FROM d WHERE amount_raw IS NOT NULL AND amount IS NULL")
+
+
 def non_positive_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gift lines with a missing, zero or negative amount."""
     return quality.non_positive_amounts(_tables(spark, data_dir).donations)
+
+
+NON_POSITIVE_AMOUNTS_SQL = with_cleaned(
+    "SELECT row_seq, patron_id, amount_raw, amount FROM d WHERE amount_raw IS NULL OR amount <= 0"
+)

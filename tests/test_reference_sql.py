@@ -1,25 +1,29 @@
-"""Each query with reference SQL gives the same multiset of rows as DuckDB."""
+"""Each query with a DuckDB statement beside it gives the same multiset of rows."""
 
 import pytest
 
-from donorflow.oracles import ORACLE_SQL
 from donorflow.plans import core, reports
 from tests.helpers import diff, duckdb_rows, rows_of
 
-QUERY_FUNCTIONS = {
-    name: getattr(mod, name)
+QUERIES_WITH_SQL = {
+    name: (getattr(mod, name), getattr(mod, f"{name.upper()}_SQL"))
     for mod in (core, reports)
     for name in dir(mod)
-    if name in ORACLE_SQL and getattr(getattr(mod, name), "__module__", "") == mod.__name__
+    if hasattr(mod, f"{name.upper()}_SQL") and getattr(getattr(mod, name), "__module__", "") == mod.__name__
 }
 
 
+def test_statements_found():
+    assert len(QUERIES_WITH_SQL) >= 60
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", sorted(QUERY_FUNCTIONS))
+@pytest.mark.parametrize("name", sorted(QUERIES_WITH_SQL))
 def test_matches_reference_sql(spark, data_root, folder, name):
     data_dir = f"{data_root}/{folder}"
-    df = QUERY_FUNCTIONS[name](spark, data_dir)
-    cols, expected = duckdb_rows(data_dir, ORACLE_SQL[name])
+    query, sql = QUERIES_WITH_SQL[name]
+    df = query(spark, data_dir)
+    cols, expected = duckdb_rows(data_dir, sql)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
     got = rows_of(df.collect())
     want = rows_of(expected)
@@ -30,5 +34,5 @@ def test_matches_reference_sql(spark, data_root, folder, name):
 def test_tag_counts_order(spark, data_root):
     data_dir = f"{data_root}/odd"
     got = [tuple(r) for r in core.tag_counts(spark, data_dir).collect()]
-    _, want = duckdb_rows(data_dir, ORACLE_SQL["tag_counts"])
+    _, want = duckdb_rows(data_dir, core.TAG_COUNTS_SQL)
     assert got == [tuple(r) for r in want]
