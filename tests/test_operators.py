@@ -183,6 +183,41 @@ def test_households_connect_chains(spark):
     assert got == {1: (1, 4), 3: (1, 4), 4: (1, 4), 5: (1, 4), 2: (2, 1), 6: (6, 1), 7: (7, 2), 8: (7, 2)}
 
 
+def test_households_match_union_find(spark):
+    import random
+
+    from donorflow.operators.households import connected_ids
+
+    rng = random.Random(7)
+    ids = list(range(1, 301))
+    held = {(f"r{rng.randrange(150)}", rng.choice(ids)) for _ in range(220)}
+    held |= {(f"chain{i}", i) for i in range(200, 240)} | {(f"chain{i}", i + 1) for i in range(200, 240)}
+    held |= {("pooled", i) for i in ids[::3]}
+    parent = {i: i for i in ids}
+
+    def root(i):
+        while parent[i] != i:
+            i = parent[i]
+        return i
+
+    by_address = {}
+    for address, pid in held:
+        by_address.setdefault(address, []).append(pid)
+    for members in by_address.values():
+        for pid in members[1:]:
+            a, b = root(members[0]), root(pid)
+            parent[max(a, b)] = min(a, b)
+    members_of = {}
+    for i in ids:
+        members_of.setdefault(root(i), []).append(i)
+    want = {i: (min(members_of[root(i)]), len(members_of[root(i)])) for i in ids}
+
+    nodes = spark.createDataFrame([(i,) for i in ids], "patron_id long")
+    edges = spark.createDataFrame(sorted(held), "address string, patron_id long")
+    got = {r.patron_id: (r.household_id, r.size) for r in connected_ids(nodes, edges).collect()}
+    assert got == want
+
+
 def test_tag_cooccurrence_brute_force(spark):
     recs = spark.createDataFrame([(1, "a, b, c"), (2, "b, a"), (3, "c"), (4, ", a")], "row_seq bigint, tags string")
     got = {(r.tag_a, r.tag_b): r.records for r in reports.tag_cooccurrence(recs).collect()}
