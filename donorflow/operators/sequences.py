@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from donorflow.operators.lookup import bounded_rows
 from donorflow.session import checkpointed
 
 
@@ -61,14 +62,20 @@ def running_sums(
     return out.drop(*drop)
 
 
-def count_below(df: DataFrame, value: str, out: str) -> DataFrame:
+def count_below(df: DataFrame, value: str, out: str, small_rows: int = 100_000) -> DataFrame:
     """Add `out`: how many rows have a strictly smaller `value` (nulls excluded).
 
     Works on the histogram of distinct values, whose exclusive prefix sum is a
-    skew-safe running sum over a global order; the histogram is then joined
-    back on the value.
+    running sum over a global order; the histogram is then joined back on the
+    value. A histogram of at most small_rows rows (checked, not assumed) is
+    summed in one task and shipped to every task; a larger one uses the
+    range-partitioned running sum.
     """
     hist = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    if bounded_rows(hist, small_rows) is not None:
+        earlier = Window.orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+        below = hist.select(F.col(value), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).cast("bigint").alias(out))
+        return df.join(F.broadcast(below), value, "left")
     prefix = running_sums(hist, [], [value], {"_upto": F.col("_n")})
     below = prefix.select(F.col(value), (F.col("_upto") - F.col("_n")).alias(out))
     return df.join(below, value, "left")

@@ -3,6 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from donorflow.functions import format_money, is_well_formed, parse_amount, parse_entry_date, render_timestamp, strip
@@ -160,12 +162,13 @@ def test_running_sums_match_brute_force_under_skew(spark):
     assert got == want
 
 
-def test_count_below_matches_brute_force(spark):
+@pytest.mark.parametrize("small_rows", [100_000, 0])
+def test_count_below_matches_brute_force(spark, small_rows):
     vals = [3, 1, 4, 1, 5, 9, 2, 6, 5, 3, 5, None]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "id long, v long")
     from donorflow.operators.sequences import count_below
 
-    got = {r.id: r.below for r in count_below(df, "v", "below").collect()}
+    got = {r.id: r.below for r in count_below(df, "v", "below", small_rows).collect()}
     for i, v in enumerate(vals):
         want = None if v is None else sum(1 for w in vals if w is not None and w < v)
         assert got[i] == want
