@@ -1,13 +1,16 @@
 """Data-quality findings of the migration and the validation gate.
 
-Each rule is a filter and projection over one scanned table; the issues
-table is their union, so findings are computed where the data lives and
-nothing is collected. The gate reduces the fatal rules to four counts.
+Each table is read once for all of its row rules: every row yields the
+array of findings whose condition it meets, and the array is exploded, so
+adding a rule never adds a scan. The issues table is the union of these
+per-table passes with the grouped duplicate-id count; findings are computed
+where the data lives and nothing is collected. The gate reduces the fatal
+rules to four counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from donorflow.operators.contacts import flag_emails, flag_primary
@@ -29,6 +32,26 @@ def _issue(df: DataFrame, source: str, rule: str, severity: str, patron_id, valu
     )
 
 
+def _row_findings(df: DataFrame, source: str, checks: list[tuple[str, str, Column, Column | None]]) -> DataFrame:
+    """One pass over df: a finding for each (rule, severity, condition, value) whose condition is true."""
+    found = F.array(
+        *[
+            F.when(
+                condition,
+                F.struct(
+                    F.lit(rule).alias("rule"),
+                    F.lit(severity).alias("severity"),
+                    (value if value is not None else F.lit(None)).cast("string").alias("value"),
+                ),
+            )
+            for rule, severity, condition, value in checks
+        ]
+    )
+    return df.select(
+        F.col("patron_id").cast("bigint").alias("patron_id"), F.explode(F.filter(found, lambda f: f.isNotNull())).alias("f")
+    ).select(F.lit(source).alias("source"), "f.rule", "f.severity", "patron_id", "f.value")
+
+
 def check_headers(spark: SparkSession, columns_by_source: dict[str, list[str]]) -> DataFrame:
     """One row per expected column missing or unexpected column present."""
     rows = [p for source in DONOR_EXPORTS for p in header_problems(source, columns_by_source[source])]
@@ -78,15 +101,20 @@ def issues(
         F.col("column_name").alias("value"),
     )
     flagged = flag_emails(emails, verdicts, rules)
-    primaries = flag_primary(constituents, verdicts, rules)
-    dates = constituents.withColumn(
+    records = flag_primary(constituents, verdicts, rules).withColumn(
         "created_at", parse_entry_date(F.col("date_entered"), rules.entry_date_layouts)
     )
+    c = F.col
     parts = [
         headers,
-        _issue(malformed_amounts(donations), "donations", "amount_malformed", "fatal", F.col("patron_id"), F.col("amount_raw")),
-        _issue(
-            non_positive_amounts(donations), "donations", "amount_non_positive", "warning", F.col("patron_id"), F.col("amount_raw")
+        _row_findings(
+            donations,
+            "donations",
+            [
+                ("amount_malformed", "fatal", c("amount_raw").isNotNull() & c("amount").isNull(), c("amount_raw")),
+                ("amount_non_positive", "warning", c("amount_raw").isNull() | (c("amount") <= 0), c("amount_raw")),
+                ("date_unparseable", "warning", c("donation_date").isNotNull() & c("gift_date").isNull(), c("donation_date")),
+            ],
         ),
         _issue(duplicate_ids(constituents), "constituents", "duplicate_patron_id", "warning", F.col("patron_id"), F.col("rows")),
         _issue(
@@ -97,45 +125,17 @@ def issues(
             None,
             None,
         ),
-        _issue(
-            flagged.where(~(F.col("well_formed") & F.col("deliverable"))),
-            "emails",
-            "email_invalid",
-            "warning",
-            F.col("patron_id"),
-            F.col("email"),
+        _row_findings(
+            flagged, "emails", [("email_invalid", "warning", ~(c("well_formed") & c("deliverable")), c("email"))]
         ),
-        _issue(
-            constituents.where(F.col("primary_email").isNull()),
+        _row_findings(
+            records,
             "constituents",
-            "primary_email_missing",
-            "warning",
-            F.col("patron_id"),
-            None,
-        ),
-        _issue(
-            primaries.where(F.col("primary_email").isNotNull() & ~F.col("primary_valid")),
-            "constituents",
-            "primary_email_invalid",
-            "warning",
-            F.col("patron_id"),
-            F.col("primary_email"),
-        ),
-        _issue(
-            dates.where(F.col("date_entered").isNotNull() & F.col("created_at").isNull()),
-            "constituents",
-            "date_unparseable",
-            "warning",
-            F.col("patron_id"),
-            F.col("date_entered"),
-        ),
-        _issue(
-            donations.where(F.col("donation_date").isNotNull() & F.col("gift_date").isNull()),
-            "donations",
-            "date_unparseable",
-            "warning",
-            F.col("patron_id"),
-            F.col("donation_date"),
+            [
+                ("primary_email_missing", "warning", c("primary_email").isNull(), None),
+                ("primary_email_invalid", "warning", c("primary_email").isNotNull() & ~c("primary_valid"), c("primary_email")),
+                ("date_unparseable", "warning", c("date_entered").isNotNull() & c("created_at").isNull(), c("date_entered")),
+            ],
         ),
     ]
     out = parts[0]
