@@ -1,68 +1,24 @@
-"""Households: patron ids connected through shared valid addresses.
-
-Connected components of the bipartite graph ids <-> addresses, found by
-iterative minimum-label propagation with pointer jumping:
-
-1. every address takes the smallest label of the ids that hold it;
-2. every id takes the smallest label among its own and its addresses';
-3. every id then takes the label of its label (pointer jumping), which
-   halves the remaining distance along a chain.
-
-Each round is a few aggregations and joins; the loop stops when no label
-changes. Addresses are never expanded into id pairs, so an address held by
-very many ids costs one aggregation group, not a quadratic number of edges.
-Only addresses held by two or more ids enter the loop. Intermediate labels
-are checkpointed to the shared folder to cut lineage.
-"""
+"""Households: patron ids connected through shared valid addresses."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from donorflow.session import checkpointed
+from donorflow.operators.components import connected_components
 
 
-def connected_ids(nodes: DataFrame, holdings: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_ids(nodes: DataFrame, holdings: DataFrame) -> DataFrame:
     """(patron_id, household_id, size) for every node.
 
     nodes: one column patron_id (distinct). holdings: (address, patron_id),
-    distinct, restricted to nodes.
+    restricted to nodes. An id that shares no address is a household of one.
     """
-    # Only an address held by two or more ids can join anybody; the loop runs
-    # on those holdings alone and every other id is a household of one. They
-    # are written down once, so a round does not re-derive them from the exports.
-    holdings = holdings.select("address", "patron_id")
-    shared = holdings.groupBy("address").agg(F.count(F.lit(1)).alias("holders")).where(F.col("holders") > 1)
-    edges = checkpointed(holdings.join(shared, "address", "left_semi"))
-    labels = checkpointed(edges.select("patron_id").distinct().withColumn("label", F.col("patron_id")))
-    for _ in range(max_rounds):
-        address_min = edges.join(labels, "patron_id").groupBy("address").agg(F.min("label").alias("a_label"))
-        via_address = edges.join(address_min, "address").groupBy("patron_id").agg(F.min("a_label").alias("n_label"))
-        stepped = labels.join(via_address, "patron_id", "left").select(
-            "patron_id",
-            F.col("label").alias("old_label"),
-            F.least(F.col("label"), F.coalesce(F.col("n_label"), F.col("label"))).alias("label"),
-        )
-        # Pointer jumping; the flag records whether the id's label moved this
-        # round, so the stop test reads the written rows instead of re-joining.
-        jumped = checkpointed(
-            stepped.alias("s")
-            .join(stepped.alias("t"), F.col("s.label") == F.col("t.patron_id"), "left")
-            .select(
-                F.col("s.patron_id").alias("patron_id"),
-                F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"),
-                F.col("s.old_label"),
-            )
-            .withColumn("changed", F.col("label") != F.col("old_label"))
-        )
-        labels = jumped.select("patron_id", "label")
-        if jumped.where(F.col("changed")).limit(1).count() == 0:
-            break
-    every = nodes.join(labels, "patron_id", "left").select(
-        "patron_id", F.coalesce(F.col("label"), F.col("patron_id")).alias("label")
-    )
-    sizes = every.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return every.join(sizes, "label").select(
-        "patron_id", F.col("label").alias("household_id"), F.col("size").cast("bigint").alias("size")
+    found = connected_components(
+        holdings.select(F.col("address").alias("group"), F.col("patron_id").alias("member"))
+    ).withColumnRenamed("member", "patron_id")
+    every = nodes.join(found, "patron_id", "left").select(
+        "patron_id", F.coalesce(F.col("component"), F.col("patron_id")).alias("household_id")
     )
+    sizes = every.groupBy("household_id").agg(F.count(F.lit(1)).alias("size"))
+    return every.join(sizes, "household_id").select("patron_id", "household_id", "size")
