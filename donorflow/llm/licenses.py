@@ -22,6 +22,9 @@ NOTICES = (
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
 )
 
+#: Word pairs of all notices up to which they are sent to every task.
+MOST_SENT_PAIRS = 100_000
+
 
 def words_of(text: Column) -> Column:
     """Lower-case words of letters and digits."""
@@ -52,7 +55,7 @@ def find_licenses(docs: DataFrame, notices: DataFrame, similarity: float = 0.8,
     """
     known = notices.select("license", "notice", pairs_of(words_of(F.col("notice"))).alias("pairs")).withColumn("known", F.size("pairs"))
     room = (2 - similarity) / similarity
-    least, most = known.agg(F.min("known") / room, F.max("known") * room).first()
+    least, most, pairs = known.agg(F.min("known") / room, F.max("known") * room, F.sum("known")).first()
     least, most = (least, most) if least is not None else (0.0, -1.0)  # without notices no line fits
     lines = docs.select(F.col(key), F.posexplode(F.split(text, "\n")).alias("line", "_text"))
     # A line of n characters has at most n / 2 pairs; the first test spares short lines the splitting.
@@ -65,6 +68,8 @@ def find_licenses(docs: DataFrame, notices: DataFrame, similarity: float = 0.8,
         .select(key, "line", F.size("_pairs").alias("own"), F.explode("_pairs").alias("pair"))
     )
     entries = known.select("license", "notice", "known", F.explode("pairs").alias("pair"))
+    if (pairs or 0) <= MOST_SENT_PAIRS:
+        entries = F.broadcast(entries)
     close = F.col("own").between(F.col("known") / room, F.col("known") * room)
     shared = paired.join(entries, (paired.pair == entries.pair) & close).groupBy(key, "line", "own", "license", "notice", "known")
     scored = (
