@@ -18,6 +18,7 @@ costs each bucket one entry per chunk, not one per copy.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -170,7 +171,7 @@ def find_shared(table: pa.Table) -> pa.Table:
     return pa.table({"bucket": table.column("bucket"), "chunk": table.column("chunk"), "shared": bits})
 
 
-def send_contexts(table: pa.Table, replies: pa.Table, buckets: int) -> Iterator[dict]:
+def send_contexts(table: pa.Table, replies: pa.Table, buckets: int) -> Iterator[tuple]:
     """A row for each bucket: surroundings of shared markers, each once, and the runs that have them.
 
     If an earlier document of the chunk has the same surroundings, the run is known to be covered.
@@ -200,27 +201,32 @@ def send_contexts(table: pa.Table, replies: pa.Table, buckets: int) -> Iterator[
                 holders.append((keys[text], len(context)))
             context.append(number)
             covered.append((1 << size) - 1 if keys[text] > holders[number][0] else 0)
-        yield {
-            "bucket": int(markers[part[0]] % np.uint64(buckets)), "chunk": table.column("chunk")[0].as_py(),
-            "contexts": list(seen), "keys": [int(key) for key, _ in holders],
-            "markers": markers[part[[at for _, at in holders]]].view(np.int64).tolist(),
-            "runs": np.stack((owner[part], first[part], context, covered)).astype(np.int64).astype(np.uint32).tobytes(),
-        }
+        packed = (
+            b"".join(seen), np.array([len(c) for c in seen], np.uint8), np.array([key for key, _ in holders], np.int64),
+            markers[part[[at for _, at in holders]]], np.stack((owner[part], first[part], context, covered)).astype(np.uint32),
+        )
+        yield int(markers[part[0]] % np.uint64(buckets)), table.column("chunk")[0].as_py(), *[zlib.compress(x, 1) for x in packed]
 
 
-CONTEXTS = "bucket long, chunk long, contexts array<binary>, keys array<long>, markers array<long>, runs binary"
+CONTEXTS = {"bucket": pa.int64(), "chunk": pa.int64()} | dict.fromkeys(("contexts", "lengths", "keys", "markers", "runs"), pa.binary())
+
+
+def unpacked(table: pa.Table, name: str, kind: type) -> list[np.ndarray]:
+    return [np.frombuffer(zlib.decompress(part), kind) for part in table.column(name).to_pylist()]
 
 
 def judge(table: pa.Table) -> pa.Table:
     """For every run sent to a bucket, a mask of its windows that a document with a smaller key has too."""
-    rows = table.select(["contexts", "keys", "markers", "runs"]).to_pylist()
     seen: dict[bytes, int] = {}
-    numbers = [np.array([seen.setdefault(context, len(seen)) for context in row["contexts"]]) for row in rows]
-    every, keys = np.concatenate(numbers), np.concatenate([np.array(row["keys"], np.int64) for row in rows])
+    numbers = []
+    for part, lengths in zip(table.column("contexts").to_pylist(), unpacked(table, "lengths", np.uint8)):
+        joined, ends = zlib.decompress(part), np.cumsum(lengths, dtype=np.int64).tolist()
+        numbers.append(np.array([seen.setdefault(joined[a:b], len(seen)) for a, b in zip([0, *ends], ends)]))
+    every, keys = np.concatenate(numbers), np.concatenate(unpacked(table, "keys", np.int64))
     least = np.full(len(seen), np.iinfo(np.int64).max)
     np.minimum.at(least, every, keys)
-    markers = np.zeros(len(seen), np.int64)
-    markers[every] = np.concatenate([np.array(row["markers"], np.int64) for row in rows])
+    markers = np.zeros(len(seen), np.uint64)
+    markers[every] = np.concatenate(unpacked(table, "markers", np.uint64))
     contexts = list(seen)
     # A marker with one kind of surroundings has nothing to compare: all its windows are alike.
     sizes = np.array([len(context) for context in contexts]) - WINDOW + 1
@@ -231,8 +237,8 @@ def judge(table: pa.Table) -> pa.Table:
         windows[mixed] = smallest_keys([contexts[i] for i in mixed], least[mixed])
     masks = ((windows[every] < keys[:, None]).astype(np.uint32) << np.arange(RUN, dtype=np.uint32)).sum(1, dtype=np.uint32)
     found = []
-    for row, own in zip(rows, np.split(masks, np.cumsum([len(n) for n in numbers])[:-1])):
-        text, first, context, covered = np.frombuffer(row["runs"], np.uint32).reshape(4, -1)
+    for runs, own in zip(unpacked(table, "runs", np.uint32), np.split(masks, np.cumsum([len(n) for n in numbers])[:-1])):
+        text, first, context, covered = runs.reshape(4, -1)
         mask = covered | own[context]
         found.append(np.stack((text[mask > 0], first[mask > 0], mask[mask > 0])).tobytes())
     return pa.table({"chunk": table.column("chunk"), "covered": pa.array(found, pa.binary())})
@@ -262,6 +268,14 @@ def cut(table: pa.Table, judged: pa.Table) -> Iterator[tuple]:
         yield key, len(body), len(body) - len(kept), spans, kept
 
 
+RESULT = dict.fromkeys(("key", "n_bytes", "n_removed", "n_spans"), pa.int64()) | {"kept": pa.binary()}
+
+
+def as_table(rows: Iterator[tuple], kinds: dict[str, pa.DataType]) -> pa.Table:
+    columns = list(zip(*rows)) or [()] * len(kinds)
+    return pa.table({name: pa.array(values, kind) for (name, kind), values in zip(kinds.items(), columns)})
+
+
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n_bytes, n_removed, n_spans, kept) for every document.
 
@@ -279,19 +293,16 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     )
 
     def sent(table: pa.Table, replies: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(list(send_contexts(table, replies, parts)), schema=pa.schema([
-            ("bucket", pa.int64()), ("chunk", pa.int64()), ("contexts", pa.list_(pa.binary())), ("keys", pa.list_(pa.int64())),
-            ("markers", pa.list_(pa.int64())), ("runs", pa.binary()),
-        ]))
+        return as_table(send_contexts(table, replies, parts), CONTEXTS)
 
     def finished(table: pa.Table, judged: pa.Table) -> pa.Table:
-        columns = zip(*cut(table, judged))
-        kinds = {"key": pa.int64(), "n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept": pa.binary()}
-        return pa.table({name: pa.array(values, kind) for (name, kind), values in zip(kinds.items(), columns)})
+        return as_table(cut(table, judged), RESULT)
 
     announced = chunks.groupBy("chunk").applyInArrow(lambda t: announce(t, parts), "bucket long, chunk long, markers binary")
     shared = announced.groupBy("bucket").applyInArrow(find_shared, "bucket long, chunk long, shared binary")
-    contexts = chunks.groupBy("chunk").cogroup(shared.groupBy("chunk")).applyInArrow(sent, CONTEXTS)
+    contexts = chunks.groupBy("chunk").cogroup(shared.groupBy("chunk")).applyInArrow(
+        sent, "bucket long, chunk long, contexts binary, lengths binary, keys binary, markers binary, runs binary"
+    )
     judged = contexts.groupBy("bucket").applyInArrow(judge, "chunk long, covered binary")
     result = chunks.groupBy("chunk").cogroup(judged.groupBy("chunk")).applyInArrow(
         finished, "key long, n_bytes long, n_removed long, n_spans long, kept binary"
