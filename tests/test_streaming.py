@@ -36,7 +36,7 @@ def _batches():
         _line(7, 1, "$1.00", "2021-01-05", "paid", t0 + 5 * day),
         _line(8, 1, "$2.00", None, "Paid", t0 + 5 * day),
         _line(9, 3, "$3.00", "2021-01-05", "Refunded", t0 + 40 * day),
-        _line(6, 3, "$100.00", "2020-10-01", "Paid", t0 + 3 * day),  # copy that arrives far behind the watermark
+        _line(6, 3, "$100.00", "2020-10-01", "Paid", t0 + 3 * day),  # copy that arrives weeks later
     ]
     return [first, second, third]
 
@@ -93,7 +93,7 @@ def test_quarantine_and_late_lines(spark):
         (3, "amount_malformed", "ten dollars"),
         (5, "date_unparseable", "2021-02-30"),
     ]
-    clean = spark.read.parquet(f"{work}/clean").select("row_seq").distinct().count()
+    clean = spark.read.parquet(f"{work}/clean/clean").select("row_seq").distinct().count()
     assert clean == 7
     late = {r.row_seq: r.days_late for r in gifts.late_lines(_all_lines(spark)).collect()}
     # 2020-10-02 00:00 to 2021-01-04 09:00 is 94 days; 2021-01-06 to 2021-02-10 09:00 is 35.
@@ -114,3 +114,50 @@ def test_daily_and_gift_day_totals(spark):
     assert by_day["2020-10-01"] == (0, 1)
     assert by_day["2020-12-31"] == (2, 0)
     assert spark.read.parquet(f"{work}/late").select("row_seq").collect()[0].row_seq in (6, 9)
+
+
+def test_oldest_file_may_land_last(spark):
+    work = tempfile.mkdtemp(prefix="stream-order-")
+    for b in reversed(_batches()):
+        _land(spark, f"{work}/landing", b)
+        gifts.ingest(spark, f"{work}/landing", f"{work}/table", f"{work}/ckpt")
+    table = gifts.ingest(spark, f"{work}/landing", f"{work}/table", f"{work}/ckpt")
+    assert sorted(r.row_seq for r in table.collect()) == list(range(1, 10))
+
+
+def test_streams_without_paid_or_bad_lines(spark):
+    work = tempfile.mkdtemp(prefix="stream-empty-")
+    t0 = dt.datetime(2021, 1, 1)
+    _land(spark, f"{work}/landing", [_line(1, 1, "$1.00", "2021-01-01", "Pledged", t0)])
+    assert gifts.upsert_donor_summary(spark, f"{work}/landing", f"{work}/donors", f"{work}/ckpt").count() == 0
+    assert gifts.quarantine(spark, f"{work}/landing", f"{work}/good", f"{work}/bad", f"{work}/ckpt2").count() == 0
+    _land(spark, f"{work}/landing", [_line(2, 1, "$2.00", "2021-01-01", "Paid", t0)])
+    donors = gifts.upsert_donor_summary(spark, f"{work}/landing", f"{work}/donors", f"{work}/ckpt").collect()
+    assert [(r.patron_id, float(r.lifetime), r.paid_lines) for r in donors] == [(1, 2.0, 1)]
+
+
+def test_replay_after_a_stop_before_the_commit(spark, monkeypatch):
+    import pytest
+
+    work = tempfile.mkdtemp(prefix="stream-replay-")
+    b1, b2, _ = _batches()
+    run = lambda: gifts.upsert_donor_summary(spark, f"{work}/landing", f"{work}/donors", f"{work}/ckpt")
+    _land(spark, f"{work}/landing", b1)
+    run()
+    _land(spark, f"{work}/landing", b2)
+
+    def stop(*_):
+        raise RuntimeError("stopped between writing and publishing")
+
+    with monkeypatch.context() as patched, pytest.raises(Exception):
+        patched.setattr(gifts, "_publish", stop)
+        run()
+    got = {r.patron_id: (float(r.lifetime), r.paid_lines) for r in run().collect()}
+    assert got == {1: (15.0, 2), 2: (0.0, 2), 3: (100.0, 1)}
+
+
+def test_lateness_counts_fractions_of_a_second(spark):
+    late = dt.datetime(2021, 1, 31, 0, 0, 0, 500000)
+    rows = [_line(i, 1, "$1.00", "2020-12-31", "Paid", late - dt.timedelta(microseconds=i * 500000)) for i in range(3)]
+    found = gifts.late_lines(src.type_donations(spark.createDataFrame(rows, D_SCHEMA)))
+    assert [(r.row_seq, r.days_late) for r in found.collect()] == [(0, 30)]
