@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from donorflow.functions import is_well_formed, mail_domain
-from donorflow.operators.lookup import broadcast_if_small
 from donorflow.settings import DEFAULT_RULES, Rules
 
 
@@ -35,10 +34,7 @@ def domain_verdicts(domain_status: DataFrame) -> DataFrame:
 
 
 def _with_verdict(df: DataFrame, email_col: str, verdicts: DataFrame, rules: Rules) -> DataFrame:
-    lookup = broadcast_if_small(
-        verdicts.select(F.col("domain").alias("_vdomain"), F.col("deliverable").alias("_verdict")),
-        rules.max_broadcast_rows,
-    )
+    lookup = verdicts.select(F.col("domain").alias("_vdomain"), F.col("deliverable").alias("_verdict"))
     return (
         df.withColumn("_domain", mail_domain(F.col(email_col)))
         .join(lookup, F.col("_domain") == F.col("_vdomain"), "left")

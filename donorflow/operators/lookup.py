@@ -1,14 +1,8 @@
-"""Joining small lookups without assuming their size.
-
-A lookup is shipped whole to every task only after its row count is checked
-against a limit; above the limit the join falls back to a shuffle join, which
-adaptive execution can still split when a key is hot.
-"""
+"""Checking the size of a lookup before it is treated as small."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def bounded_rows(df: DataFrame, max_rows: int) -> int | None:
@@ -18,8 +12,3 @@ def bounded_rows(df: DataFrame, max_rows: int) -> int | None:
     """
     n = df.limit(max_rows + 1).count()
     return n if n <= max_rows else None
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """The lookup with a broadcast hint when its size is proven small."""
-    return F.broadcast(df) if bounded_rows(df, max_rows) is not None else df

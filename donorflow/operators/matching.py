@@ -1,18 +1,14 @@
 """Probable duplicate constituents across different patron ids.
 
-Records are grouped by match keys that survive the usual re-entry noise:
-
-- name: first and last name lower-cased with everything but letters and
-  digits removed (so 'Anne-Marie ' and 'annemarie' agree);
-- email: a well-formed primary address, lower-cased;
-- name_day: the name key plus the day the record was entered.
-
-A key held by two or more distinct patron ids forms a candidate group. The
-output lists each record of such a group with the key, the number of ids
-sharing it and the smallest of them as the suggested survivor. Groups are
-found with one aggregation per key kind and a join back; records are never
-paired with one another, so a very common key costs one group, not a
-quadratic number of pairs.
+A name alone proves little, so records must share a second trait:
+
+- address: any well-formed address of the patron, primary or listed, with last
+  names that sound alike and the same first initial ("Jon Smith", "John Smyth");
+- entry_day: the day the record was entered, with first and last names that sound alike.
+
+The sound of a name (Soundex) is part of the key, which also divides the records of a
+widely shared address. Groups come from one aggregation and a join back; records are never
+paired with one another.
 """
 
 from __future__ import annotations
@@ -23,36 +19,34 @@ from pyspark.sql import functions as F
 from donorflow.functions import is_well_formed, parse_entry_date
 
 
-def _name_key() -> Column:
-    def norm(c: str) -> Column:
-        return F.lower(F.regexp_replace(F.col(c), r"[^\p{L}\p{N}]", ""))
+def _plain(name: str) -> Column:
+    """The name in lower case, only letters and digits; null if nothing is left."""
+    return F.nullif(F.lower(F.regexp_replace(F.col(name), r"[^\p{L}\p{N}]", "")), F.lit(""))
 
-    return F.when(
-        F.col("first_name").isNotNull() & F.col("last_name").isNotNull() & (norm("first_name") != "") & (norm("last_name") != ""),
-        F.concat_ws(" ", norm("first_name"), norm("last_name")),
-    )
 
-
-def match_keys(constituents: DataFrame) -> DataFrame:
+def match_keys(constituents: DataFrame, emails: DataFrame) -> DataFrame:
     """(row_seq, patron_id, key_kind, match_key) for every usable key of every record."""
-    day = F.date_format(parse_entry_date(F.col("date_entered")), "yyyy-MM-dd")
-    email = F.when(is_well_formed(F.col("primary_email")), F.lower(F.col("primary_email")))
-    keys = F.array(
-        F.struct(F.lit("name").alias("kind"), _name_key().alias("key")),
-        F.struct(F.lit("email").alias("kind"), email.alias("key")),
-        F.struct(F.lit("name_day").alias("kind"), F.when(day.isNotNull(), F.concat_ws("|", _name_key(), day)).alias("key")),
+    first, last = _plain("first_name"), _plain("last_name")
+    named = constituents.where(F.col("patron_id").isNotNull() & first.isNotNull() & last.isNotNull()).select(
+        "row_seq", "patron_id", "primary_email", F.substring(first, 1, 1).alias("initial"),
+        F.soundex(first).alias("first_sound"), F.soundex(last).alias("last_sound"),
+        F.date_format(parse_entry_date(F.col("date_entered")), "yyyy-MM-dd").alias("day"),
+    )
+    listed = named.drop("primary_email").join(emails.select("patron_id", F.col("email").alias("primary_email")), "patron_id")
+    by_address = named.unionByName(listed).where(is_well_formed(F.col("primary_email"))).select(
+        "row_seq", "patron_id", F.lit("address").alias("key_kind"),
+        F.concat_ws("|", F.lower("primary_email"), "last_sound", "initial").alias("match_key"),
     )
-    return (
-        constituents.where(F.col("patron_id").isNotNull())
-        .select("row_seq", "patron_id", F.explode(keys).alias("k"))
-        .where(F.col("k.key").isNotNull() & ~((F.col("k.kind") == "name_day") & _name_key().isNull()))
-        .select("row_seq", "patron_id", F.col("k.kind").alias("key_kind"), F.col("k.key").alias("match_key"))
+    by_day = named.where(F.col("day").isNotNull()).select(
+        "row_seq", "patron_id", F.lit("entry_day").alias("key_kind"),
+        F.concat_ws("|", "day", "last_sound", "first_sound").alias("match_key"),
     )
+    return by_address.distinct().unionByName(by_day)
 
 
-def fuzzy_duplicates(constituents: DataFrame) -> DataFrame:
-    """Records whose match key is shared with another patron id."""
-    keyed = match_keys(constituents)
+def fuzzy_duplicates(constituents: DataFrame, emails: DataFrame) -> DataFrame:
+    """Records whose match key is shared with another patron id, with the smallest such id as survivor."""
+    keyed = match_keys(constituents, emails)
     groups = (
         keyed.groupBy("key_kind", "match_key")
         .agg(F.count_distinct("patron_id").alias("ids_sharing"), F.min("patron_id").alias("survivor_id"))

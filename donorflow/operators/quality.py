@@ -58,6 +58,18 @@ def check_headers(spark: SparkSession, columns_by_source: dict[str, list[str]])
     return spark.createDataFrame(rows, HEADER_SCHEMA)
 
 
+def header_issues(spark: SparkSession, columns_by_source: dict[str, list[str]], rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The header findings as issues. With a missing column they are the only ones, since the rest can't be read."""
+    found = check_headers(spark, columns_by_source)
+    return found.select(
+        "source",
+        F.lit("header_mismatch").alias("rule"),
+        F.lit(rules.severity("header_mismatch")).alias("severity"),
+        F.lit(None).cast("bigint").alias("patron_id"),
+        F.col("column_name").alias("value"),
+    )
+
+
 def malformed_amounts(donations: DataFrame) -> DataFrame:
     """Lines whose amount text is present but cannot be read as money."""
     return donations.where(F.col("amount_raw").isNotNull() & F.col("amount").isNull()).select(
@@ -93,13 +105,7 @@ def issues(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Every finding as (source, rule, severity, patron_id, value)."""
-    headers = check_headers(spark, columns_by_source).select(
-        "source",
-        F.lit("header_mismatch").alias("rule"),
-        F.lit("fatal").alias("severity"),
-        F.lit(None).cast("bigint").alias("patron_id"),
-        F.col("column_name").alias("value"),
-    )
+    headers = header_issues(spark, columns_by_source, rules)
     flagged = flag_emails(emails, verdicts, rules)
     records = flag_primary(constituents, verdicts, rules).withColumn(
         "created_at", parse_entry_date(F.col("date_entered"), rules.entry_date_layouts)
@@ -111,30 +117,30 @@ def issues(
             donations,
             "donations",
             [
-                ("amount_malformed", "fatal", c("amount_raw").isNotNull() & c("amount").isNull(), c("amount_raw")),
-                ("amount_non_positive", "warning", c("amount_raw").isNull() | (c("amount") <= 0), c("amount_raw")),
-                ("date_unparseable", "warning", c("donation_date").isNotNull() & c("gift_date").isNull(), c("donation_date")),
+                ("amount_malformed", rules.severity("amount_malformed"), c("amount_raw").isNotNull() & c("amount").isNull(), c("amount_raw")),
+                ("amount_non_positive", rules.severity("amount_non_positive"), c("amount_raw").isNull() | (c("amount") <= 0), c("amount_raw")),
+                ("date_unparseable", rules.severity("date_unparseable"), c("donation_date").isNotNull() & c("gift_date").isNull(), c("donation_date")),
             ],
         ),
-        _issue(duplicate_ids(constituents), "constituents", "duplicate_patron_id", "warning", F.col("patron_id"), F.col("rows")),
+        _issue(duplicate_ids(constituents), "constituents", "duplicate_patron_id", rules.severity("duplicate_patron_id"), F.col("patron_id"), F.col("rows")),
         _issue(
             tag_mapping.limit(1).groupBy().count().where(F.col("count") == 0),
             "tag_mapping",
             "tag_mapping_unavailable",
-            "warning",
+            rules.severity("tag_mapping_unavailable"),
             None,
             None,
         ),
         _row_findings(
-            flagged, "emails", [("email_invalid", "warning", ~(c("well_formed") & c("deliverable")), c("email"))]
+            flagged, "emails", [("email_invalid", rules.severity("email_invalid"), ~(c("well_formed") & c("deliverable")), c("email"))]
         ),
         _row_findings(
             records,
             "constituents",
             [
-                ("primary_email_missing", "warning", c("primary_email").isNull(), None),
-                ("primary_email_invalid", "warning", c("primary_email").isNotNull() & ~c("primary_valid"), c("primary_email")),
-                ("date_unparseable", "warning", c("date_entered").isNotNull() & c("created_at").isNull(), c("date_entered")),
+                ("primary_email_missing", rules.severity("primary_email_missing"), c("primary_email").isNull(), None),
+                ("primary_email_invalid", rules.severity("primary_email_invalid"), c("primary_email").isNotNull() & ~c("primary_valid"), c("primary_email")),
+                ("date_unparseable", rules.severity("date_unparseable"), c("date_entered").isNotNull() & c("created_at").isNull(), c("date_entered")),
             ],
         ),
     ]
@@ -145,7 +151,8 @@ def issues(
 
 
 def validation_report(
-    spark: SparkSession, columns_by_source: dict[str, list[str]], constituents: DataFrame, donations: DataFrame
+    spark: SparkSession, columns_by_source: dict[str, list[str]], constituents: DataFrame, donations: DataFrame,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """The four gate checks with their finding counts and verdicts.
 
@@ -168,13 +175,8 @@ def validation_report(
     rows = F.explode(
         F.array(
             *[
-                F.struct(F.lit(rule).alias("rule"), F.lit(sev).alias("severity"), F.coalesce(F.col(rule), F.lit(0)).cast("bigint").alias("findings"))
-                for rule, sev in (
-                    ("header_mismatch", "fatal"),
-                    ("amount_malformed", "fatal"),
-                    ("duplicate_patron_id", "warning"),
-                    ("amount_non_positive", "warning"),
-                )
+                F.struct(F.lit(rule).alias("rule"), F.lit(rules.severity(rule)).alias("severity"), F.coalesce(F.col(rule), F.lit(0)).cast("bigint").alias("findings"))
+                for rule in ("header_mismatch", "amount_malformed", "duplicate_patron_id", "amount_non_positive")
             ]
         )
     )

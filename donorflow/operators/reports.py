@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from donorflow.functions import exact_sum, is_well_formed, mail_domain
 from donorflow.functions.money import TOTAL_TYPE
 from donorflow.operators import contacts, giving
-from donorflow.operators.lookup import broadcast_if_small
 from donorflow.operators.sequences import count_below, running_sums
 from donorflow.session import checkpointed
 from donorflow.settings import DEFAULT_RULES, Rules
@@ -398,9 +397,7 @@ def duplicate_id_conflicts(constituents: DataFrame, duplicated: DataFrame) -> Da
 
 
 def email_domain_report(emails: DataFrame, verdicts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    lookup = broadcast_if_small(
-        verdicts.select(F.col("domain"), F.col("deliverable").alias("_verdict")), rules.max_broadcast_rows
-    )
+    lookup = verdicts.select(F.col("domain"), F.col("deliverable").alias("_verdict"))
     rows = emails.where(F.col("email").isNotNull()).select(
         mail_domain(F.col("email")).alias("domain"), is_well_formed(F.col("email"), rules.email_pattern).alias("ok")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from donorflow.functions import strip
-from donorflow.operators.lookup import bounded_rows, broadcast_if_small
+from donorflow.operators.lookup import bounded_rows
 from donorflow.session import checkpointed
 from donorflow.settings import DEFAULT_RULES, Rules
 
@@ -59,7 +59,7 @@ def canonical_tags(records: DataFrame, mapping: DataFrame, rules: Rules = DEFAUL
     # Large mapping: join it to one row per piece, then rebuild each list.
     pieces = records.select("row_seq", F.explode(tag_pieces(F.col("tags"))).alias("piece"))
     joined = pieces.join(
-        broadcast_if_small(mapping, rules.max_broadcast_rows),
+        mapping,
         F.col("piece") == F.col("name"),
         "left",
     )
@@ -98,7 +98,7 @@ def unmapped_tags(records: DataFrame, mapping: DataFrame, rules: Rules = DEFAULT
     pieces = records.where(F.col("tags").isNotNull()).select(
         "row_seq", F.explode(tag_pieces(F.col("tags"))).alias("tag")
     )
-    names = broadcast_if_small(mapping.select(F.col("name").alias("tag")), rules.max_broadcast_rows)
+    names = mapping.select(F.col("name").alias("tag"))
     per_record = pieces.join(names, "tag", "left_anti").groupBy("tag", "row_seq").agg(F.count(F.lit(1)).alias("n"))
     return per_record.groupBy("tag").agg(
         F.sum("n").cast("bigint").alias("uses"), F.count(F.lit(1)).alias("records")
@@ -135,7 +135,7 @@ def mapping_conflicts(tag_mapping: DataFrame) -> DataFrame:
     return full.select("row_seq", F.explode(problems).alias("problem"), "name", "mapped_name")
 
 
-def mapping_closure(mapping: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def mapping_closure(mapping: DataFrame) -> DataFrame:
     """Follow mapping chains to their end; a cycle gives final null.
 
     Each round moves every unfinished value one step with one join against the
@@ -151,26 +151,20 @@ def mapping_closure(mapping: DataFrame, max_rounds: int = 10_000) -> DataFrame:
         F.lit(False).alias("cyclic"),
         F.lit(False).alias("done"),
     )
-    previous = None
-    for round_no in range(max_rounds):
+    while True:
         stepped = state.join(edges, F.col("current") == F.col("_from"), "left")
         moves = (~F.col("done")) & F.col("_to").isNotNull() & (F.col("_to") != F.col("current"))
         repeat = moves & F.array_contains(F.col("path"), F.col("_to"))
         step = moves & ~repeat
-        state = stepped.select(
+        state = checkpointed(stepped.select(
             "name",
             F.when(step, F.col("_to")).otherwise(F.col("current")).alias("current"),
             F.when(step, F.col("hops") + 1).otherwise(F.col("hops")).alias("hops"),
             F.when(step, F.concat(F.col("path"), F.array(F.col("_to")))).otherwise(F.col("path")).alias("path"),
             (F.col("cyclic") | repeat).alias("cyclic"),
             (F.col("done") | ~step).alias("done"),
-        )
-        # Cut the lineage now and then so long chains do not grow the plan.
-        state = checkpointed(state) if round_no % 20 == 19 else state.cache()
-        if previous is not None:
-            previous.unpersist()
-        previous = state
-        if state.where(~F.col("done")).limit(1).count() == 0:
+        ))
+        if state.where(~F.col("done")).isEmpty():
             break
     return state.select(
         "name",

@@ -318,10 +318,13 @@ LEFT JOIN summary s ON c.patron_id = s.patron_id"""
 
 def issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data-quality finding of the migration."""
+    columns = _columns(spark, data_dir)
+    if src.has_missing_columns(columns):
+        return quality.header_issues(spark, columns)
     t = _tables(spark, data_dir)
     return quality.issues(
         spark,
-        _columns(spark, data_dir),
+        columns,
         t.constituents,
         t.emails,
         t.donations,
@@ -351,8 +354,12 @@ UNION ALL SELECT 'donations', 'date_unparseable', 'warning', patron_id, donation
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four gate checks and whether each passed."""
+    columns = _columns(spark, data_dir)
+    if src.has_missing_columns(columns):  # nothing else can be read, so nothing else is found
+        constituents = spark.createDataFrame([], "patron_id bigint")
+        return quality.validation_report(spark, columns, constituents, spark.createDataFrame([], "amount_raw string, amount double"))
     t = _tables(spark, data_dir)
-    return quality.validation_report(spark, _columns(spark, data_dir), t.constituents, t.donations)
+    return quality.validation_report(spark, columns, t.constituents, t.donations)
 
 
 VALIDATION_REPORT_SQL = with_cleaned(

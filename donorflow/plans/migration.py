@@ -10,8 +10,7 @@ publishes a newer complete run.
 
 from __future__ import annotations
 
-import time
-import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from donorflow.plans.profiles import PROFILE_COLUMNS, build_profiles
 from donorflow.session import new_work_dir
 from donorflow.settings import DEFAULT_RULES, Rules
 from donorflow.sources import tables as src
-from donorflow.sources.csv import read_csv, write_csv
+from donorflow.sources.csv import new_version, publish_csv, read_published
 
 COMMIT_MARKER = "_COMMITTED"
 ISSUE_COLUMNS = ("source", "rule", "severity", "patron_id", "value")
@@ -54,11 +53,6 @@ def latest_run(spark: SparkSession, out_dir: str) -> str | None:
     return None
 
 
-def _new_run_dir(out_dir: str) -> str:
-    # Time-ordered names, so the newest committed run sorts last.
-    return f"{out_dir}/runs/{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
-
-
 def run_migration(
     spark: SparkSession, data_dir: str, out_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -68,19 +62,9 @@ def run_migration(
     was not written.
     """
     columns = {name: src.read_raw(spark, data_dir, name).columns for name in src.DONOR_EXPORTS}
-    problems = [p for s in src.DONOR_EXPORTS for p in src.header_problems(s, columns[s])]
-    run_dir = _new_run_dir(out_dir)
-    missing = [p for p in problems if p[2] == "missing"]
-    if missing:
-        # The exports cannot even be read: only the header findings are written.
-        found = quality.check_headers(spark, columns).select(
-            "source",
-            F.lit("header_mismatch").alias("rule"),
-            F.lit("fatal").alias("severity"),
-            F.lit(None).cast("bigint").alias("patron_id"),
-            F.col("column_name").alias("value"),
-        )
-        found.write.mode("overwrite").parquet(f"{run_dir}/issues")
+    run_dir = new_version(f"{out_dir}/runs")
+    if src.has_missing_columns(columns):
+        quality.header_issues(spark, columns, rules).write.parquet(f"{run_dir}/issues")
         _mark_committed(spark, run_dir)
         n = spark.read.parquet(f"{run_dir}/issues").count()
         return spark.createDataFrame([("profiles", 0), ("tag_counts", 0), ("issues", n)], "table string, rows bigint")
@@ -111,13 +95,53 @@ def migration_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_migration(spark, data_dir, new_work_dir(spark, "migration"))
 
 
+CSV_OUTPUTS = {"profiles": PROFILE_COLUMNS, "tag_counts": ("tag_name", "tag_count"), "issues": ISSUE_COLUMNS}
+
+
+def deliver_csv(spark: SparkSession, t: src.DonorTables, columns: dict[str, list[str]], out_dir: str, rules: Rules) -> DataFrame:
+    """Validate, write the issues as CSV and, if none is fatal, profiles and tag counts too.
+
+    Returns (output, written, rows, fatal). An output that is not written, or whose
+    writing is stopped, stays as an earlier run left it.
+    """
+    if src.has_missing_columns(columns):
+        found = quality.header_issues(spark, columns, rules)
+    else:
+        verdicts = contacts.domain_verdicts(t.domain_status)
+        found = quality.issues(spark, columns, t.constituents, t.emails, t.donations, t.tag_mapping, verdicts, rules)
+    publish_csv(found, f"{out_dir}/issues")
+    fatal = read_published(spark, f"{out_dir}/issues", list(ISSUE_COLUMNS)).where("severity = 'fatal'").count()
+    if not fatal:
+        publish_csv(build_profiles(t, rules), f"{out_dir}/profiles")
+        delivered = read_published(spark, f"{out_dir}/profiles", list(PROFILE_COLUMNS))
+        publish_csv(tags.count_tags(delivered), f"{out_dir}/tag_counts", single_file=True)
+    rows = []
+    for output, names in CSV_OUTPUTS.items():
+        written = output == "issues" or not fatal
+        rows.append((output, written, read_published(spark, f"{out_dir}/{output}", list(names)).count() if written else 0, fatal))
+    return spark.createDataFrame(rows, "output string, written boolean, rows bigint, fatal bigint")
+
+
+def csv_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver an export and then the next, corrected one to the same place; non-positive gifts stop a run too."""
+    rules = replace(DEFAULT_RULES, fatal_rules=(*DEFAULT_RULES.fatal_rules, "amount_non_positive"))
+    columns = {name: src.read_raw(spark, data_dir, name).columns for name in src.DONOR_EXPORTS}
+    out_dir = new_work_dir(spark, "csv-migration")
+    runs = None
+    for run, read in enumerate((src.read_donor_tables, src.read_next_export), 1):
+        result = deliver_csv(spark, read(spark, data_dir, rules), columns, out_dir, rules)
+        result = result.select(F.lit(run).alias("run"), "*")
+        runs = result if runs is None else runs.unionByName(result)
+    return runs
+
+
 # CSV exports
 
 
 def export_profiles_to(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     """Write profiles as a CSV folder and return the folder read back as text."""
-    write_csv(build_profiles(src.read_donor_tables(spark, data_dir)), path)
-    return read_csv(spark, path, list(PROFILE_COLUMNS))
+    publish_csv(build_profiles(src.read_donor_tables(spark, data_dir)), path)
+    return read_published(spark, path, list(PROFILE_COLUMNS))
 
 
 def export_tag_counts_to(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
@@ -125,8 +149,8 @@ def export_tag_counts_to(spark: SparkSession, data_dir: str, path: str) -> DataF
     t = src.read_donor_tables(spark, data_dir)
     records = t.constituents.select("row_seq", "patron_id", "tags")
     counted = tags.count_tags(tags.canonical_tags(records, tags.load_tag_mapping(t.tag_mapping)))
-    write_csv(counted, path, single_file=True)
-    back = read_csv(spark, path, ["tag_name", "tag_count"])
+    publish_csv(counted, path, single_file=True)
+    back = read_published(spark, path, ["tag_name", "tag_count"])
     # One file read without splitting is one partition, so ids follow file order.
     return back.select(
         (F.monotonically_increasing_id() + 1).alias("line"),
@@ -139,8 +163,8 @@ def export_issues_to(spark: SparkSession, data_dir: str, path: str) -> DataFrame
     """Write the issues as a CSV folder and read it back."""
     from donorflow.plans.core import issues
 
-    write_csv(issues(spark, data_dir), path)
-    back = read_csv(spark, path, list(ISSUE_COLUMNS))
+    publish_csv(issues(spark, data_dir), path)
+    back = read_published(spark, path, list(ISSUE_COLUMNS))
     return back.withColumn("patron_id", F.col("patron_id").cast("bigint"))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from donorflow.functions import exact_sum
 from donorflow.operators import contacts, giving, quality, reports, tags
 from donorflow.plans.core import _tables, canonical_tags, constituent_tags, paid_donations
 from donorflow.settings import DEFAULT_RULES
@@ -219,7 +220,7 @@ keys AS (SELECT patron_id, year FROM py UNION SELECT patron_id, year + 1 FROM py
 
 
 def _paid_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    return giving.paid(reports.distinct_lines(_tables(spark, data_dir).donations), DEFAULT_RULES)
+    return reports.distinct_lines(giving.paid(_tables(spark, data_dir).donations, DEFAULT_RULES))
 
 
 def donor_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -400,11 +401,25 @@ def households_by_email(spark: SparkSession, data_dir: str) -> DataFrame:
     return connected_ids(nodes, held)
 
 
+def household_giving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, lifetime paid giving and latest gift of every household."""
+    members = households_by_email(spark, data_dir)
+    sizes = members.select("household_id", "size").distinct()
+    lines = paid_donations(spark, data_dir).join(members.select("patron_id", "household_id"), "patron_id")
+    latest = F.max_by(F.struct("patron_id", "gift_date", "amount"), giving.latest_line_order())
+    given = lines.groupBy("household_id").agg(exact_sum(F.col("amount")).alias("lifetime"), latest.alias("latest"))
+    return sizes.join(given, "household_id", "left").select(
+        "household_id", "size", "lifetime", F.col("latest.patron_id").alias("latest_patron_id"),
+        F.col("latest.gift_date").alias("latest_gift_date"), F.col("latest.amount").alias("latest_amount"),
+    )
+
+
 def fuzzy_duplicate_constituents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records of different ids sharing a normalised name, address or name and entry day."""
+    """Records of different ids that sound alike and share an address or an entry day."""
     from donorflow.operators.matching import fuzzy_duplicates
 
-    return fuzzy_duplicates(_tables(spark, data_dir).constituents)
+    t = _tables(spark, data_dir)
+    return fuzzy_duplicates(t.constituents, t.emails)
 
 
 def late_donation_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ functions of their input DataFrames.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Whole-value texts that the CRM export uses for "no value". They are the
 # missing-value markers of the common CSV tool chain, matched case-sensitively.
@@ -82,10 +82,12 @@ class Rules:
     paid_status: str = PAID_STATUS
     email_pattern: str = EMAIL_PATTERN
     fatal_rules: tuple[str, ...] = FATAL_RULES
-    # Lookups with at most this many rows are shipped to every task; larger
-    # ones are joined with a shuffle instead.
+    # A table with at most this many rows is summed in one task.
     max_broadcast_rows: int = 100_000
-    extra: dict = field(default_factory=dict)
+
+    def severity(self, rule: str) -> str:
+        """Whether a finding of the rule stops the migration."""
+        return "fatal" if rule in self.fatal_rules else "warning"
 
 
 DEFAULT_RULES = Rules()

@@ -8,7 +8,7 @@ nulls. Only the selected columns are read, so Parquet scans prune the rest.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +62,11 @@ class HeaderMismatch(ValueError):
         super().__init__(f"header_mismatch in {source}: missing {missing}, unexpected {extra}")
 
 
+def has_missing_columns(columns_by_source: dict[str, list[str]]) -> bool:
+    """Whether an export lacks a column, so that it can't be read."""
+    return any(p[2] == "missing" for source, columns in columns_by_source.items() for p in header_problems(source, columns))
+
+
 def header_problems(source: str, columns: list[str]) -> list[tuple[str, str, str]]:
     """(source, column, 'missing' | 'extra') for each mismatch, case-sensitive, any order."""
     expected = [c for c, _ in EXPECTED_COLUMNS[source]]
@@ -166,3 +171,23 @@ def read_donor_tables(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT
         tag_mapping=scan_tag_mapping(read_raw(spark, data_dir, "tag_mapping")),
         domain_status=scan_domain_status(read_raw(spark, data_dir, "domain_status")),
     )
+
+
+def with_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
+    """The table as the next export has it: lines named by a change are replaced, removed or added."""
+    kept = table.join(changes.select("row_seq"), "row_seq", "left_anti").select(table.columns)
+    return kept.unionByName(changes.where(~F.coalesce("removed", F.lit(False))).select(table.columns))
+
+
+def read_next_export(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DonorTables:
+    """Like read_donor_tables, with the changes of the next export applied."""
+
+    def changed(name: str, changes: str) -> DataFrame:
+        return with_changes(read_raw(spark, data_dir, name), read_raw(spark, data_dir, changes))
+
+    return replace(
+        read_donor_tables(spark, data_dir, rules),
+        constituents=scan_constituents(changed("constituents", "constituent_changes"), rules),
+        emails=scan_emails(changed("emails", "email_changes"), rules),
+        donations=scan_donations(changed("donations", "donation_changes"), rules),
+    )

@@ -239,3 +239,30 @@ def test_approximate_reports_within_bounds(spark):
     for frac, value in ((0.25, q.p25), (0.5, q.p50), (0.75, q.p75), (0.9, q.p90)):
         ranks = [i for i, a in enumerate(amounts) if a == value]
         assert ranks and min(abs(i - frac * n) for i in ranks) <= 0.01 * n + 1
+
+
+def test_long_chains_take_few_rounds(spark, monkeypatch):
+    from donorflow.operators import components
+
+    rounds = []
+    written = components.checkpointed
+    monkeypatch.setattr(components, "checkpointed", lambda df: rounds.append(1) or written(df))
+    chain = [1, *range(400, 1, -1)]
+    links = [(i, member) for i, pair in enumerate(zip(chain, chain[1:])) for member in pair]
+    found = components.connected_components(spark.createDataFrame(links, "group long, member long")).collect()
+    assert len(found) == 400 and {r.component for r in found} == {1}
+    assert len(rounds) < 22
+
+
+def test_near_matches_need_a_second_trait(spark):
+    from donorflow.operators.matching import fuzzy_duplicates
+
+    blank = dict.fromkeys(c for c, _ in src.CONSTITUENT_COLUMNS)
+    people = [("Jon", "Smith", "home@x.example", None), ("John", "Smyth", None, None), ("John", "Smith", "other@x.example", None),
+              ("Ana", "Meyer", None, "2020-01-02"), ("Anna", "Meier", None, "Jan 02, 2020"), ("Jane", "Smith", "home@x.example", None)]
+    rows = [tuple((blank | dict(row_seq=i, patron_id=i, first_name=f, last_name=n, primary_email=e, date_entered=d)).values())
+            for i, (f, n, e, d) in enumerate(people)]
+    records = spark.createDataFrame(rows, ", ".join(f"{c} {t}" for c, t in src.CONSTITUENT_COLUMNS))
+    emails = spark.createDataFrame([(1, 1, "HOME@x.example")], "row_seq long, patron_id long, email string")
+    found = {(r.row_seq, r.key_kind, r.survivor_id) for r in fuzzy_duplicates(records, emails).collect()}
+    assert found == {(0, "address", 0), (1, "address", 0), (5, "address", 0), (3, "entry_day", 3), (4, "entry_day", 3)}
