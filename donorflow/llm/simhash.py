@@ -162,7 +162,10 @@ def near_duplicates(docs: DataFrame, width: int = 3, distance: int = 3, key: str
     linked = connected_components(stars).join(firsts, "member")
     smallest = linked.groupBy("component").agg(F.min("first").alias("smallest"))
     moved = linked.join(smallest, "component").where("smallest < first").select("member", "smallest")
-    components = firsts.join(moved, "member", "left").select("member", F.coalesce("smallest", "first").alias("component_id"))
+    # Written down, so that the last join is a plain one, whose most frequent fingerprints Spark can divide among tasks.
+    components = checkpointed(
+        firsts.join(moved, "member", "left").select("member", F.coalesce("smallest", "first").alias("component_id"))
+    )
     return prints.join(components, "member").select(
         F.col("_key").alias(key), F.lpad(F.lower(F.hex("member")), 16, "0").alias("fingerprint"), "component_id"
     )
