@@ -13,9 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from donorflow.llm.texts import WORD
+from donorflow.operators.lookup import bounded_rows
 from donorflow.session import checkpointed
 
 SHARD_DOCUMENTS = 20_000
+#: Sources up to which their quotas are sent to every task.
+MOST_SENT_SOURCES = 100_000
 
 
 def apportion(cells: DataFrame, within: list[str], cell: str, weight: str, seats: str) -> DataFrame:
@@ -111,12 +114,17 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] | DataFrame, share: flo
         .withColumn("_shards", F.ceil(F.col("_documents") / SHARD_DOCUMENTS).cast("long"))
         .select("_source", "source_size", "target", "_shards", F.col("given").alias("_blocks"))
     )
+    if bounded_rows(quotas, MOST_SENT_SOURCES) is not None:
+        quotas = F.broadcast(quotas)  # a large source's documents then stay where they are
     place = F.xxhash64(F.lit(seed), "_key", "size")
     spread = sized.join(quotas, "_source").withColumn("_order", place).withColumn("_shard", F.pmod(place, "_shards"))
     shards = spread.groupBy("_source", "_shard", "_blocks").agg(F.sum("size").cast("double").alias("_length"))
-    shard_quotas = apportion(shards, ["_source"], "_shard", "_length", "_blocks").select(
-        "_source", "_shard", "_length",
-        F.least(F.col("given") * block_words, F.floor(F.col("_length") * most)).cast("long").alias("_wanted"),
+    # Written down, so that documents are dealt out by source and shard, not by the source alone as the quotas are.
+    shard_quotas = checkpointed(
+        apportion(shards, ["_source"], "_shard", "_length", "_blocks").select(
+            "_source", "_shard", "_length",
+            F.least(F.col("given") * block_words, F.floor(F.col("_length") * most)).cast("long").alias("_wanted"),
+        )
     )
     line = Window.partitionBy("_source", "_shard").orderBy("_order", "_key", "size").rowsBetween(Window.unboundedPreceding, -1)
     length = F.greatest(F.col("_length").cast("long"), F.lit(1))
