@@ -126,3 +126,14 @@ def test_profile_changes_lead_to_the_new_profiles(spark, data_root):
         assert values[r.column_name] == r.old_value != r.new_value
         values[r.column_name] = r.new_value
     assert {k: v for k, v in old.items() if any(v.values())} == new
+
+
+def test_household_giving_adds_up(spark, data_root):
+    from donorflow.plans import reports
+
+    data_dir = f"{data_root}/odd"
+    households = reports.household_giving(spark, data_dir).collect()
+    ids = core.scan_constituents(spark, data_dir).select("patron_id").distinct()
+    total = core.lifetime_donations(spark, data_dir).join(ids, "patron_id").agg(F.sum("lifetime")).first()[0]
+    assert sum(r.lifetime for r in households if r.lifetime is not None) == total
+    assert sum(r.size for r in households) == ids.where("patron_id is not null").count()
