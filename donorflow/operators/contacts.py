@@ -14,7 +14,7 @@ holding a large share of the rows does not land whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from donorflow.functions import is_well_formed, mail_domain
@@ -100,6 +100,13 @@ def flag_primary(constituents: DataFrame, verdicts: DataFrame, rules: Rules = DE
     )
 
 
+def keep_own_address(constituents: DataFrame, verdicts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add email1 and email2 to records without a patron id: only a valid primary address remains."""
+    flagged = flag_primary(constituents, verdicts, rules)
+    own = F.when(F.col("primary_valid"), F.col("primary_email"))
+    return flagged.withColumn("email1", own).withColumn("email2", F.lit(None).cast("string")).drop("primary_valid")
+
+
 def resolve_emails(
     constituents: DataFrame, valid: DataFrame, verdicts: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -141,3 +148,58 @@ def resolve_emails(
         )
     )
     return with_first.drop("first_email", "second_email", "primary_valid").join(per_patron, "patron_id", "left")
+
+
+def deletion_variants(text: Column) -> Column:
+    """The text, and every text that is left of it without one or two of its characters."""
+
+    def one_less(value: Column) -> Column:
+        return F.transform(
+            F.sequence(F.lit(1), F.length(value)),
+            lambda i: F.concat(F.substring(value, F.lit(1), i - 1), F.substring(value, i + 1, F.length(value))),
+        )
+
+    shorter = F.array_distinct(one_less(text))
+    return F.array_distinct(F.concat(F.array(text), shorter, F.flatten(F.transform(shorter, one_less))))
+
+
+def domain_repairs(used: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """(domain, repaired): for each used dead domain, the working one that was probably meant.
+
+    used: (domain, addresses), one row per domain. Working domains at most two
+    character edits away are candidates; the fewest edits win, then the most addresses,
+    then the first by code point. Texts within two edits of each other
+    share a text with at most two characters deleted, so candidates meet in
+    an equi-join on those.
+    """
+    listed = verdicts.join(used, "domain", "left").withColumn("variant", F.explode(deletion_variants(F.col("domain"))))
+    dead = listed.where(~F.col("deliverable") & F.col("addresses").isNotNull()).select("domain", "variant")
+    working = listed.where("deliverable").select(
+        F.col("domain").alias("repaired"), F.coalesce("addresses", F.lit(0)).alias("addresses"), "variant"
+    )
+    edits = F.levenshtein("domain", "repaired")
+    return (
+        dead.join(working, "variant")
+        .withColumn("edits", edits)
+        .where("edits <= 2")
+        .groupBy("domain")
+        .agg(F.min_by("repaired", F.struct("edits", -F.col("addresses"), "repaired")).alias("repaired"))
+    )
+
+
+def repair_domains(constituents: DataFrame, emails: DataFrame, verdicts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """(source, row_seq, patron_id, address, suggestion) for well-formed addresses on a mistyped, dead domain."""
+    rows = [
+        table.select(F.lit(source).alias("source"), "row_seq", "patron_id", F.col(column).alias("address"))
+        for source, table, column in (("emails", emails, "email"), ("constituents", constituents, "primary_email"))
+    ]
+    addresses = (
+        rows[0].unionByName(rows[1])
+        .where(is_well_formed(F.col("address"), rules.email_pattern))
+        .withColumn("domain", mail_domain(F.col("address")))
+    )
+    used = addresses.groupBy("domain").agg(F.count(F.lit(1)).alias("addresses"))
+    suggestion = F.concat(F.substring_index("address", "@", 1), F.lit("@"), F.col("repaired"))
+    return addresses.join(domain_repairs(used, verdicts), "domain").select(
+        "source", "row_seq", "patron_id", "address", suggestion.alias("suggestion")
+    )

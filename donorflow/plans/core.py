@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from donorflow.functions import is_well_formed
 from donorflow.operators import cleaning, contacts, giving, quality, tags
-from donorflow.plans.profiles import build_profiles
+from donorflow.plans.profiles import build_merged_profiles, build_profiles
 from donorflow.sources import tables as src
 from donorflow.settings import DEFAULT_RULES
-from donorflow.plans.sql_parts import BACKGROUND_LINE, CONSTITUENT_TYPE, entry_layout, entry_timestamp, with_cleaned
+from donorflow.plans.sql_parts import BACKGROUND_LINE, CONSTITUENT_TYPE, entry_layout, entry_timestamp, mail_domain_sql, well_formed_sql, with_cleaned
 
 
 def _tables(spark: SparkSession, data_dir: str) -> src.DonorTables:
@@ -229,7 +229,9 @@ def _resolved(spark: SparkSession, data_dir: str) -> DataFrame:
     verdicts = contacts.domain_verdicts(t.domain_status)
     valid = contacts.valid_emails(contacts.flag_emails(t.emails, verdicts, DEFAULT_RULES))
     records = t.constituents.select("row_seq", "patron_id", "primary_email")
-    return contacts.resolve_emails(records, valid, verdicts, DEFAULT_RULES)
+    known, unknown = records.where(F.col("patron_id").isNotNull()), records.where(F.col("patron_id").isNull())
+    resolved = contacts.resolve_emails(known, valid, verdicts, DEFAULT_RULES)
+    return resolved.unionByName(contacts.keep_own_address(unknown, verdicts, DEFAULT_RULES))
 
 
 def primary_email(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,6 +250,26 @@ def secondary_email(spark: SparkSession, data_dir: str) -> DataFrame:
 SECONDARY_EMAIL_SQL = with_cleaned("SELECT row_seq, patron_id, email1, email2 FROM p2")
 
 
+def email_domain_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggested addresses for those on a dead domain that looks like a mistyped working one."""
+    t = _tables(spark, data_dir)
+    return contacts.repair_domains(t.constituents, t.emails, contacts.domain_verdicts(t.domain_status), DEFAULT_RULES)
+
+
+EMAIL_DOMAIN_REPAIRS_SQL = with_cleaned(
+    """SELECT w.source, w.row_seq, w.patron_id, w.address, string_split(w.address, '@')[1] || '@' || r.repaired AS suggestion
+FROM written w JOIN ranked r ON w.domain = r.domain WHERE r.place = 1""",
+    f"""written AS (SELECT *, {mail_domain_sql("address")} AS domain FROM (
+    SELECT 'emails' AS source, row_seq, patron_id, email AS address FROM e
+    UNION ALL SELECT 'constituents', row_seq, patron_id, primary_email FROM c) WHERE {well_formed_sql("address")}),
+used AS (SELECT domain, count(*) AS addresses FROM written GROUP BY domain),
+ranked AS (SELECT dead.domain, alive.domain AS repaired, row_number() OVER (PARTITION BY dead.domain
+    ORDER BY levenshtein(dead.domain, alive.domain), coalesce(used.addresses, 0) DESC, alive.domain) AS place
+  FROM v dead JOIN v alive ON NOT dead.deliverable AND alive.deliverable AND levenshtein(dead.domain, alive.domain) <= 2
+  LEFT JOIN used ON alive.domain = used.domain)""",
+)
+
+
 # Giving
 
 
@@ -316,6 +338,35 @@ LEFT JOIN summary s ON c.patron_id = s.patron_id"""
 )
 
 
+def merged_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One profile per patron id, for a system that wants ids to be unique."""
+    return build_merged_profiles(_tables(spark, data_dir), DEFAULT_RULES)
+
+
+def _first_value(column: str) -> str:
+    return f"(list({column} ORDER BY row_seq) FILTER ({column} IS NOT NULL))[1] AS {column}"
+
+
+MERGED_PROFILES_SQL = with_cleaned(
+    f"""SELECT c.patron_id, {CONSTITUENT_TYPE} AS type, c.first_name, c.last_name, c.company,
+       strftime(c.created, '%Y-%m-%d %H:%M:%S') AS created_at, a.email1,
+       (SELECT (list(ve.email ORDER BY ve.row_seq))[1] FROM ve WHERE ve.patron_id = a.patron_id AND ve.email <> a.email1) AS email2,
+       c.salutation AS title, mt.tags, {BACKGROUND_LINE} AS background_info,
+       s.lifetime_donations, s.most_recent_donation_date, s.most_recent_donation_amount, c.records
+FROM merged c JOIN addressed a ON c.patron_id = a.patron_id LEFT JOIN merged_tags mt ON c.patron_id = mt.patron_id
+LEFT JOIN summary s ON c.patron_id = s.patron_id""",
+    f"""merged AS (SELECT patron_id, count(*) AS records, min({entry_timestamp("date_entered")}) AS created,
+    {", ".join(_first_value(x) for x in ("first_name", "last_name", "company", "salutation", "job_title"))},
+    (list(marital_status ORDER BY row_seq) FILTER (marital_status <> 'Unknown'))[1] AS marital_status
+  FROM c WHERE patron_id IS NOT NULL GROUP BY patron_id),
+merged_tags AS (SELECT c.patron_id, array_to_string(list_sort(list_distinct(list(m.t))), ', ') AS tags
+  FROM c JOIN mapped m ON c.row_seq = m.row_seq GROUP BY c.patron_id),
+addressed AS (SELECT g.patron_id, coalesce(g.own, fv.email) AS email1 FROM (
+    SELECT patron_id, (list(primary_email ORDER BY row_seq) FILTER (primary_valid))[1] AS own
+    FROM pv WHERE patron_id IS NOT NULL GROUP BY patron_id) g LEFT JOIN fv ON g.patron_id = fv.patron_id)""",
+)
+
+
 def issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data-quality finding of the migration."""
     columns = _columns(spark, data_dir)

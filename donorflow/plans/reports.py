@@ -415,6 +415,13 @@ def household_giving(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def donor_return_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each past donor was to give in the latest year, and whether it happened."""
+    from donorflow.operators.forecast import return_forecast
+
+    return return_forecast(paid_donations(spark, data_dir))
+
+
 def fuzzy_duplicate_constituents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of different ids that sound alike and share an address or an entry day."""
     from donorflow.operators.matching import fuzzy_duplicates

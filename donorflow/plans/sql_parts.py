@@ -65,11 +65,11 @@ def entry_layout(x: str) -> str:
     return f"CASE WHEN {x} IS NULL THEN 'null' {arms} ELSE 'unparseable' END"
 
 
-def _well(x: str) -> str:
+def well_formed_sql(x: str) -> str:
     return f"coalesce(length({x}) <= 254 AND regexp_full_match({x}, {_q(EMAIL_PATTERN)}), false)"
 
 
-def _dom(x: str) -> str:
+def mail_domain_sql(x: str) -> str:
     return f"lower(string_split({x}, '@')[-1])"
 
 
@@ -92,16 +92,16 @@ d AS (SELECT row_seq, patron_id, amount_raw, {_amount("amount_raw")} AS amount,
              {_gift_date("donation_date")} AS gift_date, payment_method, campaign, status, received_at FROM d0),
 v AS (SELECT lower(domain) AS domain, coalesce(bool_and(deliverable), true) AS deliverable
       FROM domain_status WHERE domain IS NOT NULL GROUP BY 1),
-ef AS (SELECT e.row_seq, e.patron_id, e.email, {_dom("e.email")} AS domain, {_well("e.email")} AS well_formed,
+ef AS (SELECT e.row_seq, e.patron_id, e.email, {mail_domain_sql("e.email")} AS domain, {well_formed_sql("e.email")} AS well_formed,
               coalesce(v.deliverable, true) AS deliverable
-       FROM e LEFT JOIN v ON {_dom("e.email")} = v.domain),
+       FROM e LEFT JOIN v ON {mail_domain_sql("e.email")} = v.domain),
 ve AS (SELECT row_seq, patron_id, email FROM ef WHERE well_formed AND deliverable),
 fv AS (SELECT patron_id, email FROM (
          SELECT patron_id, email, row_number() OVER (PARTITION BY patron_id ORDER BY row_seq) AS rn
          FROM ve WHERE patron_id IS NOT NULL) WHERE rn = 1),
 pv AS (SELECT c.row_seq, c.patron_id, c.primary_email,
-              {_well("c.primary_email")} AND coalesce(v.deliverable, true) AS primary_valid
-       FROM c LEFT JOIN v ON {_dom("c.primary_email")} = v.domain),
+              {well_formed_sql("c.primary_email")} AND coalesce(v.deliverable, true) AS primary_valid
+       FROM c LEFT JOIN v ON {mail_domain_sql("c.primary_email")} = v.domain),
 p1 AS (SELECT pv.row_seq, pv.patron_id, CASE WHEN pv.primary_valid THEN pv.primary_email ELSE fv.email END AS email1
        FROM pv LEFT JOIN fv ON pv.patron_id = fv.patron_id),
 cand AS (SELECT p1.patron_id, ve.email,
