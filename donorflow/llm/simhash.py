@@ -102,36 +102,58 @@ def send_to_anchors(batches: Iterator[pa.RecordBatch], distance: int) -> Iterato
             )
 
 
+def alike_pieces(prints: np.ndarray, distance: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(order, first, last) for each of `distance` + 1 pieces of the bits.
+
+    order[first[i]:last[i]] are the fingerprints whose piece equals that of i. Two
+    fingerprints within `distance` bits of each other agree in at least one piece.
+    """
+    borders = np.linspace(0, 64, distance + 2).astype(int).tolist()
+    pieces = []
+    for low, high in zip(borders[:-1], borders[1:]):
+        piece = prints >> np.uint64(low) & np.uint64((1 << (high - low)) - 1)
+        order = np.argsort(piece, kind="stable")
+        pieces.append((order, np.searchsorted(piece[order], piece, "left"), np.searchsorted(piece[order], piece, "right")))
+    return pieces
+
+
 def compare_at_anchor(group: pa.Table, distance: int) -> pa.Table:
     """Stars of linked fingerprints: `group` names the fingerprint in the middle, `member` all it reaches.
 
     Starting from a fingerprint at home here, everything within `distance` is
     reached, and from reached ones at home here the search goes on. A star lists
     each fingerprint once, so many close ones don't turn into all their pairs.
+    Only fingerprints that agree in a piece of their bits are compared, so the
+    work at a full anchor doesn't grow with the square of its fingerprints.
     """
     home = np.unique(group.column("home").combine_chunks().flatten().to_numpy()).view(np.uint64)
     sent = np.unique(group.column("sent").combine_chunks().flatten().to_numpy()).view(np.uint64)
     at_home = np.isin(sent, home, assume_unique=True)
-    visited = np.zeros(len(sent), bool)
-    centres, members = [], []
-    for middle in np.flatnonzero(at_home):
+    pieces = alike_pieces(sent, distance)
+    alike = sum(last - first for _, first, last in pieces)
+    visited, reached = np.zeros(len(sent), bool), np.zeros(len(sent), bool)
+    centres, members = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for middle in np.flatnonzero(at_home & (alike > len(pieces))):
         if visited[middle]:
             continue
         visited[middle] = True
-        reached = np.zeros(len(sent), bool)
-        waiting = [middle]
+        waiting, star = [middle], []
         while waiting:
-            near = np.bitwise_count(sent ^ sent[waiting.pop()]) <= distance
-            if np.count_nonzero(near) > 1:
-                fresh = near & at_home & ~visited
-                visited |= fresh
-                waiting.extend(np.flatnonzero(fresh))
-                reached |= near
-        found = sent[reached].view(np.int64)
-        members.append(found)
-        centres.append(np.full(len(found), sent[middle]).view(np.int64))
-    nothing = [np.zeros(0, np.int64)]
-    return pa.table({"group": np.concatenate(centres + nothing), "member": np.concatenate(members + nothing)})
+            at = waiting.pop()
+            near = np.concatenate([order[first[at] : last[at]] for order, first, last in pieces])
+            near = near[np.bitwise_count(sent[near] ^ sent[at]) <= distance]
+            fresh = np.unique(near[~reached[near]])
+            reached[fresh] = True
+            star.append(fresh)
+            onward = fresh[at_home[fresh] & ~visited[fresh]]
+            visited[onward] = True
+            waiting.extend(onward)
+        found = np.concatenate(star)
+        reached[found] = False
+        if len(found) > 1:
+            members.append(sent[found].view(np.int64))
+            centres.append(np.full(len(found), sent[middle]).view(np.int64))
+    return pa.table({"group": np.concatenate(centres), "member": np.concatenate(members)})
 
 
 def near_duplicates(docs: DataFrame, width: int = 3, distance: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
