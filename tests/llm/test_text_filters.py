@@ -135,3 +135,26 @@ def test_license_lines_match_brute_force(spark):
                 want[i, n] = (min(scores)[1], -min(scores)[0])
     assert got == {k: (name, pytest.approx(score)) for k, (name, score) in want.items()}
     assert len(got) >= len(notices)
+
+
+def test_license_notices_are_found_anywhere_in_a_text(spark):
+    full = dict(licenses.known_notices()[len(licenses.NOTICES) :])
+    mit, bsd = full["MIT"], full["BSD-3-Clause"].replace("the copyright holder nor", "Jane Doe nor")
+    texts = [
+        "Copyright 2024 Jane Doe. Licensed under the MIT License.",
+        "First line.\nThis work is licensed under the\nGNU General Public License, version 3.\nMore.",
+        "word " * 300 + "Released under the MIT License. " + "other " * 300 + "Licensed under CC BY-NC 4.0. " + "end " * 50,
+        "Copyright (c) 2024 Jane Doe\n\n" + mit + "\nint main() {}",
+        " ".join(bsd.split()),
+        full["BSD-2-Clause"],
+        "Licensed under the MIT License\n" * 3,
+        full["AGPL-3.0"],
+        "A license to use the software is granted under the terms of the seller.",
+    ]
+    got = {}
+    for r in licenses.find_licenses(documents(spark, texts), licenses.notice_table(spark)).collect():
+        got.setdefault(r.doc_id, []).append((r.line, r.license))
+    assert {i: sorted(found) for i, found in got.items()} == {
+        0: [(0, "MIT")], 1: [(1, "GPL-3.0")], 2: [(0, "CC-BY-NC-4.0"), (0, "MIT")], 3: [(2, "MIT")], 4: [(0, "BSD-3-Clause")],
+        5: [(0, "BSD-2-Clause")], 6: [(0, "MIT"), (1, "MIT"), (2, "MIT")], 7: [(0, "AGPL-3.0")],
+    }
