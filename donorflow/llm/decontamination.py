@@ -4,7 +4,9 @@ Edit distance between word sequences is turned into Hamming distance by the CGK
 embedding: a pointer walks over the words, and at each step a random bit,
 fixed for the step and the word under the pointer, says whether it moves on.
 Two close sequences soon walk in step again after an edit. Locality-sensitive
-hashing then samples a few steps of the walk as a key. Windows of a document
+hashing then samples a few steps of the walk as a key. Walks are short and begin at
+every word of the documents and the items, so that a few words left as they were
+between two edits are enough, wherever in the item they are. Places of a document
 that share a key with an item are verified by their exact edit distance.
 """
 
@@ -29,22 +31,22 @@ class LeakRules:
     """What counts as a leak, and how hard to look for it.
 
     max_edits: edited characters per character of the item. recall: wanted
-    chance of finding a leak in which `agreement` of the sampled steps match.
-    shared_words: part of an item's different words that a leak still has.
+    chance of finding a leak in which `damaged` of the words are changed (a typo
+    changes a whole word, so this is more than max_edits). sampled: steps in a key,
+    out of a walk of `steps`. shared_words: part of an item's different words that a leak still has.
     """
 
     max_edits: float = 0.2
     min_words: int = 5
-    recall: float = 0.95
-    agreement: float = 0.75
+    recall: float = 0.99
+    damaged: float = 0.3
     sampled: int = 4
-    stride: int = 8
+    steps: int = 7
     shared_words: float = 0.5
     items_per_pass: int = 5000
 
-    @property
-    def repetitions(self) -> int:
-        return math.ceil(math.log(1 - self.recall) / math.log(1 - self.agreement**self.sampled))
+
+MOST_REPETITIONS = 32
 
 
 def walk_keys(hashes: np.ndarray, starts: np.ndarray, steps: np.ndarray, seed: int,
@@ -52,23 +54,53 @@ def walk_keys(hashes: np.ndarray, starts: np.ndarray, steps: np.ndarray, seed: i
     """(start, key, what was seen after each sampled step) of the walks from all starts.
 
     known: for each sampled step, which upper 16 bits of a partial key can
-    still lead to an item; other walks end there.
+    still lead to an item; other walks end there. So do walks that had fewer than
+    three different places under their sampled steps: such keys are too common.
     """
     bits = hashes ^ np.uint64(xxhash.xxh64_intdigest(b"walk", seed))
     bits = (bits ^ (bits >> np.uint64(29))) * MIX
     bits ^= bits >> np.uint64(32)
     at, keys, seen = starts.copy(), np.zeros(len(starts), np.uint64), []
+    places, before = np.zeros(len(starts), np.int8), np.full(len(starts), -1)
     for step in range(int(steps[-1]) + 1):
         under = bits[at]
         if step == steps[len(seen)]:
             keys = (keys ^ under) * MIX
             keys ^= keys >> np.uint64(31)
+            places += at != before
+            before = at.copy()
             if known is not None:
                 alive = known[len(seen)][keys >> np.uint64(48)]
                 starts, at, keys, under = starts[alive], at[alive], keys[alive], under[alive]
+                places, before = places[alive], before[alive]
             seen.append(keys)
         at += (under >> np.uint64(step % 64) & np.uint64(1)).astype(at.dtype)
-    return starts, keys, seen
+    return starts[places > 2], keys[places > 2], seen
+
+
+def sampled_steps(rules: LeakRules) -> list[np.ndarray]:
+    """The steps in the keys of each repetition; the first one is always in, so that most walks end at once."""
+    rng = np.random.default_rng(17)
+    draw = lambda: 1 + np.sort(rng.choice(rules.steps - 1, rules.sampled - 1, replace=False))
+    return [np.append(0, draw()) for _ in range(MOST_REPETITIONS)]
+
+
+def repetitions_for(length: int, rules: LeakRules, trials: int = 400) -> int:
+    """Repetitions that reach the wanted recall, measured on random items of this many words."""
+    rng = np.random.default_rng(length)
+    items = rng.integers(1, 1 << 63, (trials, length), np.uint64)
+    changed = rng.random((trials, length)).argsort(1) < int(rules.damaged * length)
+    copies = np.where(changed, rng.integers(1, 1 << 63, items.shape, np.uint64), items)
+    wide = length + rules.steps
+    both = [np.pad(words, ((0, 0), (0, rules.steps))).ravel() for words in (items, copies)]
+    starts = (np.arange(trials)[:, None] * wide + np.arange(length)).ravel()
+    found = np.zeros(trials, bool)
+    for seed, steps in enumerate(sampled_steps(rules)):
+        (_, ours, _), (places, theirs, _) = (walk_keys(words, starts, steps, seed) for words in both)
+        found[places[np.isin(theirs, ours)] // wide] = True
+        if found.mean() >= rules.recall:
+            return seed + 1
+    return MOST_REPETITIONS
 
 
 def edits_within(item: str, text: str, most: int) -> int | None:
@@ -105,29 +137,25 @@ class LeakFinder:
         self.vocabularies = [set(words) for _, words in split]
         self.texts = [b" ".join(words).decode("utf-8", "replace") for _, words in split]
         self.tables = []
-        rng = np.random.default_rng(17)
-        # Items are taken together with others of up to twice their length; windows have the shortest one's size.
-        for power in sorted({int(math.log2(n)) for n in self.lengths}):
-            group = [i for i, n in enumerate(self.lengths) if int(math.log2(n)) == power]
-            size = min(self.lengths[i] for i in group)
-            # A document's windows start at every `stride` words, so an item is entered at as many offsets.
-            stride = min(self.rules.stride, max(1, size // 3))
-            hashes = [np.append(hash_words(b" ".join(split[i][1]))[0], np.zeros(2 * size, np.uint64)) for i in group]
-            begins = np.concatenate(([0], np.cumsum([len(h) for h in hashes])[:-1]))
-            starts = (begins[:, None] + np.arange(stride)).ravel()
-            entry = np.repeat(group, stride)
-            offset = np.tile(np.arange(stride), len(group))
-            for repetition in range(rules.repetitions):
-                longest = max(rules.sampled, 3 * (size - stride) // 2)
-                steps = np.sort(rng.choice(longest, rules.sampled, replace=False))
-                seed = len(self.tables)
-                _, keys, seen = walk_keys(np.concatenate(hashes), starts, steps, seed)
-                known = []
-                for partial in seen:
-                    known.append(np.zeros(1 << 16, bool))
-                    known[-1][partial >> np.uint64(48)] = True
-                order = np.argsort(keys, kind="stable")
-                self.tables.append((stride, steps, seed, known, keys[order], entry[order], offset[order]))
+        if not split:
+            return
+        # Short items need more repetitions; those of up to twice the length are taken together, and very long ones as one group.
+        groups = [max(rules.min_words, 1 << min(6, int(math.log2(n)))) for n in self.lengths]
+        needed = {length: repetitions_for(length, rules) for length in set(groups)}
+        hashes = [hash_words(b" ".join(words))[0] for _, words in split]
+        for seed, steps in enumerate(sampled_steps(rules)[: max(needed.values())]):
+            own = [i for i, length in enumerate(groups) if needed[length] > seed]
+            padded = [np.append(hashes[i], np.zeros(rules.steps, np.uint64)) for i in own]
+            begins = np.cumsum([0] + [len(h) for h in padded])
+            starts = np.concatenate([begin + np.arange(self.lengths[i]) for begin, i in zip(begins, own)])
+            starts, keys, seen = walk_keys(np.concatenate(padded), starts, steps, seed)
+            known = []
+            for partial in seen:
+                known.append(np.zeros(1 << 16, bool))
+                known[-1][partial >> np.uint64(48)] = True
+            order = np.argsort(keys, kind="stable")
+            which = np.searchsorted(begins, starts, "right") - 1
+            self.tables.append((steps, seed, known, keys[order], np.array(own)[which][order], (starts - begins[which])[order]))
 
     def search(self, texts: list[bytes]) -> list[tuple]:
         """For each text, the items found in it and their edits."""
@@ -149,9 +177,9 @@ class LeakFinder:
             return [([], []) for _ in texts]
         borders = np.searchsorted(firsts, np.cumsum([0] + [len(text) + 1 for text in texts]))
         tried: set[tuple[int, int]] = set()
-        for stride, steps, seed, known, keys, entry, offset in self.tables:
+        for steps, seed, known, keys, entry, offset in self.tables:
             padded = np.concatenate((hashes, np.zeros(steps[-1] + 1, np.uint64)))
-            starts, reached, _ = walk_keys(padded, np.arange(0, len(hashes), stride), steps, seed, known)
+            starts, reached, _ = walk_keys(padded, np.arange(len(hashes)), steps, seed, known)
             low, high = np.searchsorted(keys, reached, "left"), np.searchsorted(keys, reached, "right")
             for k in np.flatnonzero(high > low):
                 which = int(np.searchsorted(borders, starts[k], "right")) - 1

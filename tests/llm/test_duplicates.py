@@ -78,6 +78,32 @@ def test_leaks_are_found_with_edits(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_heavily_edited_leaks_are_found():
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
+
+    def replaced(words):
+        gone = set(rng.sample(range(len(words)), len(words) // 5))
+        return [word() if i in gone else w for i, w in enumerate(words)]
+
+    def mistyped(words):
+        wrong = set(rng.sample(range(len(words)), 3 * len(words) // 10))
+        return [w[:2] + "z" + w[3:] if i in wrong else w for i, w in enumerate(words)]
+
+    def opening_missing(words):
+        return words[18 * len(words) // 100 :]
+
+    for length in (16, 30, 58, 100, 200):
+        items = [[word() for _ in range(length)] for _ in range(100)]
+        finder = decontamination.LeakFinder([(i, " ".join(item)) for i, item in enumerate(items)], decontamination.LeakRules())
+        for edit in (replaced, mistyped, opening_missing):
+            texts = [" ".join([word() for _ in range(rng.randrange(40))] + edit(item) + [word() for _ in range(40)]) for item in items]
+            accepted = [i for i, text in enumerate(texts) if finder.verify(i, text.encode().split()) is not None]
+            found = finder.search([text.encode() for text in texts])
+            assert len(accepted) >= 90
+            assert sum(i in found[i][0] for i in accepted) >= 0.95 * len(accepted), (length, edit.__name__)
+
+
 def test_edit_distance_is_exact():
     def plain(item, text):
         row = [0] * (len(text) + 1)
