@@ -48,6 +48,17 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """The DataFrame written as Parquet into the shared folder and read back.
+
+    For loops: a checkpoint keeps Spark's estimate of its size, which joins multiply
+    from round to round; a table's size is that of its files.
+    """
+    folder = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "donorflow") -> SparkSession:
     """A local session with the settings the jobs assume (UTC, no UI, AQE on)."""
     spark = (
