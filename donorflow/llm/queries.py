@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from donorflow.llm import (
-    chat, decontamination, language, licenses, mixing, personal_data, quality, repeats, simhash, toxicity,
+    alignment, chat, decontamination, language, licenses, minhash, mixing, personal_data, quality, repeats, resampling, simhash,
+    toxicity,
 )
 
 #: Weights that the sources take in turn.
@@ -95,3 +99,23 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     languages = language.fit(docs.where(~held_out))
     model = toxicity.fit(docs, table(spark, data_dir, "labels").where(~held_out), languages)
     return toxicity.score_toxicity(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight of every document by likeness to the benchmark texts, and the rank of the twentieth part that is drawn."""
+    return resampling.resample(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), percent=5, least_words=20, seed=42)
+
+
+def shingle_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of every document among those that have 85 % of their five-word shingles in common."""
+    return minhash.near_duplicates(table(spark, data_dir, "documents"), similarity=0.85, width=5)
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How a byte-level and a sentence-piece vocabulary cut every document, and how common its token pairs are.
+
+    tokenizers: the folder with the vocabulary files, by default the one that TOKENIZER_DIR names.
+    """
+    folder = Path(tokenizers or os.environ["TOKENIZER_DIR"])
+    vocabularies = [(folder / name).read_bytes() for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return alignment.token_groups(table(spark, data_dir, "documents"), *vocabularies)
