@@ -1,23 +1,24 @@
 """Near-duplicate documents by word shingles: MinHash signatures joined by Hamming distance, confirmed on full sets.
 
-A document's set holds its distinct shingles. Its signature has 35 values of 16
+A document's set holds its distinct shingles. Its signature has 63 values of 16
 bits, each the least of the set under another hash, so two signatures
 differ in a value about as often as their sets differ. Signatures are split into
-seven chunks of five values. Two signatures that differ in at most 13 values
+nine chunks of seven values. Two signatures that differ in at most 17 values
 have, by the pigeonhole principle, a chunk with at most one difference. Leaving out
 each value of each chunk in turn therefore gives them a key in common, whichever
-value differs. At a similarity of 0.85 that covers 99.9 % of all pairs, and as
-differences seldom spread evenly, all but one in 300,000 have such a key.
-
-Sets that share a key are compared in full, but not each with each: in every round,
-members are compared with the first few of their key that they aren't linked to yet,
-directly or by chains. One round links a group of copies, however large. The
-number of firsts doubles until nothing is left to compare.
+value differs. At a similarity of 0.85 that covers 99.5 % of all pairs, and as
+differences seldom spread evenly, all but one in 80,000 have such a key.
+
+Sets that share keys, directly or by chains, form a cluster, and full sets are
+compared within clusters. A large cluster is cut into blocks of a fixed size, and each
+two blocks are compared in a task of their own, so neither the largest group nor
+the number of its pairs has to fit anywhere. A task returns only as many
+links as are needed to connect what it found connected.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +32,13 @@ from donorflow.operators.components import connected_components
 from donorflow.operators.sequences import running_sums
 from donorflow.session import checkpointed, stored
 
-CHUNKS, CHUNK = 7, 5
+CHUNKS, CHUNK = 9, 7
 RANDOM = np.random.default_rng(12)
 FACTORS = RANDOM.integers(0, 1 << 63, CHUNKS * CHUNK, np.uint64) * np.uint64(2) + np.uint64(1)
 KEY_MARKS = RANDOM.integers(0, 1 << 63, (CHUNKS, CHUNK), np.uint64)
 PLACES = [np.uint64(factor) for factor in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9)]
-#: Pairs with the same first member that one task compares.
-PAIRS_A_TASK = 2000
+#: Bytes of sets that make a block, and what a set counts besides its shingles.
+BLOCK_BYTES, SET_BYTES = 2 << 20, 512
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -74,8 +75,9 @@ def signature_keys(values: np.ndarray) -> np.ndarray:
     chunks = values.reshape(CHUNKS, CHUNK)
     keys = KEY_MARKS.copy()
     for left_out in range(CHUNK):
-        rest = np.delete(chunks, left_out, 1)
-        keys[:, left_out] ^= reduce(lambda packed, column: packed << np.uint64(16) | column, rest.T)
+        for place in range(CHUNK):
+            if place != left_out:
+                keys[:, left_out] = mix(keys[:, left_out] * PLACES[0] + chunks[:, place])
     return keys.ravel().view(np.int64)
 
 
@@ -86,68 +88,61 @@ def describe(text: bytes, width: int) -> tuple:
     return len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), signature_keys(signature(shingles))
 
 
-def confirm(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The (member, first) pairs whose full sets are similar enough.
-
-    The set of a first member with very many partners is sent to several tasks, which share them.
-    """
-
-    @F.arrow_udf("boolean")
-    def alike(ones: pa.Array, others: pa.Array) -> pa.Array:
-        found = []
-        for one, other in zip(ones, others):
-            a, b = (np.frombuffer(value.as_buffer(), np.uint64) for value in (one, other))
-            most, total = min(len(a), len(b)), len(a) + len(b)
-            if most < similarity * (total - most):
-                found.append(False)
-                continue
-            both = len(np.intersect1d(a, b, assume_unique=True))
-            found.append(both >= similarity * (total - both))
-        return pa.array(found, pa.bool_())
-
-    shares = pairs.groupBy("first").agg(F.ceil(F.count(F.lit(1)) / PAIRS_A_TASK).cast("int").alias("parts"))
-    firsts = shares.join(sets.withColumnsRenamed({"member": "first", "shingles": "others"}), "first").select(
-        "first", "others", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
-    )
-    placed = pairs.join(shares, "first").withColumn("part", F.pmod(F.hash("member"), "parts")).join(sets, "member")
-    return placed.join(firsts, ["first", "part"]).where(alike("shingles", "others")).select("member", "first")
-
-
-def link_sets(links: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+def shared_bits(sets: list[np.ndarray]) -> np.ndarray:
+    """A row of bits for each set, one bit for every shingle that several of them hold."""
+    shingles, column, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    shared = holders[column] > 1
+    row, column = row[shared], (np.cumsum(holders > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    step, parts = 8192, [np.zeros((len(sets), 1), np.uint64)]
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, step):
+        low, high = np.searchsorted(column, [start, start + step])
+        held = np.zeros((len(sets), step), bool)
+        held[row[low:high], column[low:high] - start] = True
+        parts.append(np.packbits(held[:, : -(-(int(column[high - 1]) - start + 1) // 64) * 64], axis=1).view(np.uint64))
+    return np.concatenate(parts, axis=1)
+
+
+def compare_blocks(group: pa.Table, similarity: float) -> pa.Table:
+    """(first, member) for enough similar pairs to connect all that are similar, within a block or between two."""
+    members, block = group.column("member").to_numpy(), group.column("block").to_numpy()
+    sets = [np.frombuffer(value.as_buffer(), np.uint64) for value in group.column("shingles")]
+    sizes, bits = np.array([len(s) for s in sets]), shared_bits(sets)
+    within = block.min() == block.max()
+    component, links = np.arange(len(sets)), []
+    for at in range(len(sets)) if within else np.flatnonzero(block == block.min()):
+        others = np.flatnonzero((component != component[at]) & (within | (block != block[at])))
+        others = others[np.minimum(sizes[others], sizes[at]) >= similarity * np.maximum(sizes[others], sizes[at]) - 1e-6]
+        both = np.bitwise_count(bits[others] & bits[at]).sum(1, dtype=np.int64)
+        for other in others[both >= similarity * (sizes[others] + sizes[at] - both) - 1e-6]:
+            if component[other] != component[at]:
+                component[component == component[other]] = component[at]
+                links.append((members[at], members[other]))
+    firsts, seconds = zip(*links) if links else ((), ())
+    return pa.table({"group": pa.array(firsts, pa.int64()), "member": pa.array(seconds, pa.int64())})
+
+
+def link_sets(clusters: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """(member, component) of all members linked to another one.
 
-    links: (group, member), the members that share a key; sets: (member, shingles).
+    clusters: (member, component), the members that keys connect; sets: (member, shingles).
     """
-    ranked = stored(running_sums(links, ["group"], ["member"], {"place": F.lit(1)}), "ranked")
-    starts = links.groupBy("group").agg(F.min("member").alias("first"))
-    pairs = links.join(starts, "group").groupBy("member").agg(F.min("first").alias("first")).where("first < member")
-    compared = found = None
-    low, high = 0, 1
-    while True:
-        pairs = stored(pairs, "pairs")
-        new = stored(confirm(pairs, sets, similarity), "links")
-        compared = pairs if compared is None else compared.union(pairs)
-        found = new if found is None else found.union(new)
-        stars = found.select(F.col("first").alias("group"), F.explode(F.array("first", "member")).alias("member"))
-        components = stored(connected_components(stars), "components")
-        labelled = ranked.join(components, "member", "left").withColumn("component", F.coalesce("component", "member"))
-        unfinished = (
-            labelled.groupBy("group")
-            .agg(F.min("component").alias("least"), F.max("component").alias("most"), F.max("place").alias("places"))
-            .where((F.col("least") < F.col("most")) & (F.col("places") > low + 1))
-        )
-        ranked = stored(labelled.join(unfinished, "group", "left_semi").select("group", "member", "place", "component"), "ranked")
-        if ranked.isEmpty():
-            return components
-        firsts = ranked.where((F.col("place") > low) & (F.col("place") <= high)).select(
-            "group", F.col("member").alias("first"), F.col("component").alias("other")
-        )
-        pairs = (
-            ranked.join(firsts, "group").where("first < member and component <> other").select("member", "first").distinct()
-            .join(compared, ["member", "first"], "left_anti")
-        )
-        ranked = ranked.drop("component")
-        low, high = high, 2 * high + 1
+    sized = sets.select("member", (F.length("shingles") + SET_BYTES).cast("long").alias("bytes"))
+    placed = running_sums(clusters.join(sized, "member"), ["component"], ["member"], {"upto": F.col("bytes")})
+    blocks = stored(
+        placed.select("component", "member", F.floor((F.col("upto") - F.col("bytes")) / BLOCK_BYTES).cast("int").alias("block")), "blocks"
+    )
+    last = blocks.groupBy("component").agg(F.max("block").alias("last"))
+    other = F.explode(F.sequence(F.lit(0), F.col("last"))).alias("other")
+    pairs = blocks.join(last, "component").select("component", "member", "block", other).join(sets, "member").select(
+        "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "member", "block", "shingles"
+    )
+    links = stored(
+        pairs.groupBy("component", "low", "high").applyInArrow(lambda group: compare_blocks(group, similarity), "group long, member long"), "links"
+    )
+    return connected_components(links.select("group", F.explode(F.array("group", "member")).alias("member")))
 
 
 def near_duplicates(
@@ -171,15 +166,24 @@ def near_duplicates(
         .withColumn("member", F.monotonically_increasing_id())
     )
     keys = classes.select(F.explode("keys").alias("group"), "member")
-    shared = keys.groupBy("group").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    links = stored(keys.join(shared, "group", "left_semi"), "keys")
-
-    hashed = text_udf("digest binary, shingles binary", lambda value: (describe(value, width)[1], shingle_set(value, width).tobytes()))
-    wanted = classes.join(links, "member", "left_semi").select("member", "digest", "smallest")
-    texts = own.join(wanted, F.col("_key").eqNullSafe(F.col("smallest"))).select("member", "digest", hashed("_text").alias("set"))
-    sets = stored(texts.where("set.digest = digest").select("member", "set.shingles").dropDuplicates(["member"]), "sets")
-
-    linked = link_sets(links, sets, similarity).join(classes.select("member", "digest", "smallest"), "member")
+    firsts = keys.groupBy("group").agg(F.min("member").alias("first"), F.count(F.lit(1)).alias("members")).where("members > 1")
+    stars = keys.join(firsts, "group").where("first < member").select(F.col("first").alias("group"), "member").distinct()
+    stars = stored(stars, "keys")
+    clusters = stored(connected_components(stars.select("group", F.explode(F.array("group", "member")).alias("member"))), "clusters")
+
+    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for member, digest, value in zip(*(column.to_pylist() for column in batch.columns)):
+                shingles = shingle_set(value.encode(), width).tobytes()
+                if xxhash.xxh3_128_digest(shingles) == digest:  # not another text with the same key
+                    yield pa.RecordBatch.from_pydict({"member": [member], "shingles": pa.array([shingles], pa.binary())})
+
+    wanted = classes.join(clusters, "member").select("member", "digest", "smallest")
+    texts = own.where(F.col("_text").isNotNull()).join(wanted, F.col("_key").eqNullSafe(F.col("smallest")))
+    sets = texts.select("member", "digest", "_text").mapInArrow(full_sets, "member long, shingles binary")
+    sets = stored(sets.dropDuplicates(["member"]), "sets")
+
+    linked = link_sets(clusters, sets, similarity).join(classes.select("member", "digest", "smallest"), "member")
     least = linked.groupBy("component").agg(F.min("smallest").alias("component_id"))
     moved = linked.join(least, "component").select("digest", "component_id")
     components = checkpointed(

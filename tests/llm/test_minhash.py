@@ -52,8 +52,9 @@ def test_equals_all_pairs(spark):
     assert {tuple(row) for row in found.collect()} == expected(texts, 85)
 
 
-def test_members_that_only_their_neighbours_link(spark):
-    """Many sets share a key, but the first ones aren't like the others: later rounds must find the links."""
+def test_clusters_of_many_blocks(spark, monkeypatch):
+    """All sets share keys, but only two of each group are alike, wherever their blocks lie."""
+    monkeypatch.setattr(minhash, "BLOCK_BYTES", 9000)
     base = [f"b{n}" for n in range(300)]
     rng = random.Random(4)
     texts = []
@@ -66,12 +67,12 @@ def test_members_that_only_their_neighbours_link(spark):
     assert {tuple(row) for row in found.collect()} == expected(texts, 85)
 
 
-def test_signatures_within_thirteen_values_share_a_key():
+def test_signatures_within_the_distance_share_a_key():
     rng = np.random.default_rng(5)
     for _ in range(300):
-        one = rng.integers(0, 1 << 16, 35, np.uint64)
+        one = rng.integers(0, 1 << 16, 63, np.uint64)
         other = one.copy()
-        other[rng.choice(35, 13, replace=False)] ^= np.uint64(1)
+        other[rng.choice(63, 17, replace=False)] ^= np.uint64(1)
         assert np.intersect1d(minhash.signature_keys(one), minhash.signature_keys(other)).size
 
 
