@@ -132,7 +132,7 @@ def gift_size_bands(paid: DataFrame) -> DataFrame:
 
 def refund_rate_by_campaign(donations: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     paid_n = F.count_if(F.col("status") == F.lit(rules.paid_status))
-    refunded_n = F.count_if(F.col("status") == F.lit("Refunded"))
+    refunded_n = F.count_if(F.col("status") == F.lit(rules.refunded_status))
     return (
         donations.groupBy("campaign")
         .agg(paid_n.alias("paid"), refunded_n.alias("refunded"))
@@ -469,3 +469,24 @@ def tag_cooccurrence(canonical: DataFrame) -> DataFrame:
         .groupBy(F.col("p.tag_a").alias("tag_a"), F.col("p.tag_b").alias("tag_b"))
         .agg(F.count(F.lit(1)).alias("records"))
     )
+
+
+def giving_subtotals(paid: DataFrame) -> DataFrame:
+    """Lines, total and donors by each choice of campaign, payment method and year.
+
+    by_campaign, by_method and by_year tell whether a row is grouped by the column, so a
+    missing value is told apart from a subtotal. All choices come from one
+    table that holds a row for each donor and finest group.
+    """
+    ways = {"campaign": "by_campaign", "payment_method": "by_method", "year": "by_year"}
+    finest = (
+        paid.withColumn("year", F.year("gift_date"))
+        .groupBy(*ways, "patron_id")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("total"))
+    )
+    return finest.cube(*ways).agg(
+        *[(F.grouping(column) == 0).alias(flag) for column, flag in ways.items()],
+        F.sum("lines").alias("lines"),
+        F.coalesce(F.sum("total"), F.lit(0)).cast("decimal(28,2)").alias("total"),
+        F.count_distinct("patron_id").alias("donors"),
+    ).select(*ways.values(), *ways, "lines", "total", "donors")

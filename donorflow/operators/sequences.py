@@ -10,6 +10,8 @@ partitions of the same key, which form a table of at most
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +32,27 @@ def running_sums(
     on how rows are split across partitions. `values` maps each output column
     to the expression it sums; the sums keep that expression's type.
     """
+    return _running(df, keys, order, values, F.sum, lambda local, earlier: F.coalesce(local + earlier, local), partitions)
+
+
+def running_minima(df: DataFrame, keys: list[str], order: list[str], values: dict[str, Column], partitions: int | None = None) -> DataFrame:
+    """Like running_sums, with the least value so far instead of the sum."""
+    return _running(df, keys, order, values, F.min, F.least, partitions)
+
+
+def _running(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    values: dict[str, Column],
+    fold: Callable[[Column | str], Column],
+    combine: Callable[[Column, Column], Column],
+    partitions: int | None,
+) -> DataFrame:
+    """Running aggregates whose value over all rows follows from those over parts of them.
+
+    combine takes a row's aggregate within its partition and that of the earlier partitions, null if there are none.
+    """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     staged = df.select("*", *[expr.alias(f"_v_{name}") for name, expr in values.items()])
@@ -42,22 +65,21 @@ def running_sums(
     )
     inside = Window.partitionBy("_chunk", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.select(
-        "*", *[F.sum(f"_v_{name}").over(inside).alias(f"_l_{name}") for name in values]
+        "*", *[fold(f"_v_{name}").over(inside).alias(f"_l_{name}") for name in values]
     )
-    chunk_totals = ranged.groupBy("_chunk", *keys).agg(*[F.sum(f"_v_{name}").alias(f"_t_{name}") for name in values])
+    chunk_totals = ranged.groupBy("_chunk", *keys).agg(*[fold(f"_v_{name}").alias(f"_t_{name}") for name in values])
     before = (
         Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
         if keys
         else Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     )
     offsets = chunk_totals.select(
-        "_chunk", *keys, *[F.sum(f"_t_{name}").over(before).alias(f"_o_{name}") for name in values]
+        "_chunk", *keys, *[fold(f"_t_{name}").over(before).alias(f"_o_{name}") for name in values]
     )
     joined = local.join(offsets, ["_chunk", *keys], "inner")
     out = joined
     for name in values:
-        zero = F.lit(0).cast(staged.schema[f"_v_{name}"].dataType)
-        out = out.withColumn(name, F.col(f"_l_{name}") + F.coalesce(F.col(f"_o_{name}"), zero))
+        out = out.withColumn(name, combine(F.col(f"_l_{name}"), F.col(f"_o_{name}")))
     drop = ["_chunk"] + [f"_{k}_{name}" for name in values for k in ("v", "l", "o")]
     return out.drop(*drop)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from donorflow.functions import strip
 from donorflow.operators.lookup import bounded_rows
-from donorflow.session import checkpointed
+from donorflow.session import stored
 from donorflow.settings import DEFAULT_RULES, Rules
 
 # Largest mapping applied as an in-row map literal.
@@ -135,40 +135,51 @@ def mapping_conflicts(tag_mapping: DataFrame) -> DataFrame:
     return full.select("row_seq", F.explode(problems).alias("problem"), "name", "mapped_name")
 
 
+def _follow(pointers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Follow pointers to where they end; (arrived, lost) with the way of each name.
+
+    pointers: (name, next, hops), a name that points to itself being an end. Every round
+    replaces each pointer by its target's, which doubles the way, so the number of rounds is the
+    logarithm of the longest chain. When a round brings nobody to an end, whoever
+    is left runs in circles: of a chain, some name always arrives. Those are followed until
+    every pointer leads into its circle. least is the smallest name on the way.
+    """
+    ways = stored(pointers.select("name", "next", "hops", F.least("name", "next").alias("least")), "ways")
+    ends = pointers.where("next = name").select("next")
+    waiting, steps = None, 1
+    while True:
+        open_ways = ways.join(ends, "next", "left_anti")
+        left = open_ways.count()
+        if left == 0 or (left == waiting and steps > left):
+            return ways.join(open_ways, "name", "left_anti"), open_ways
+        waiting = left
+        onward = ways.select(F.col("name").alias("next"), F.col("next").alias("to"), F.col("hops").alias("more"), F.col("least").alias("low"))
+        ways = stored(
+            ways.join(onward, "next").select("name", F.col("to").alias("next"), (F.col("hops") + F.col("more")).alias("hops"), F.least("least", "low").alias("least")),
+            "ways",
+        )
+        steps *= 2
+
+
 def mapping_closure(mapping: DataFrame) -> DataFrame:
     """Follow mapping chains to their end; a cycle gives final null.
 
-    Each round moves every unfinished value one step with one join against the
-    mapping. The loop ends when no value moves. A value that would come back on
-    its own path marks a cycle (a self-map is not one: it simply stops).
+    hops counts the replacements, on a cycle those before a value would repeat. A
+    self-map is not a cycle: it simply stops.
     """
-    edges = mapping.select(F.col("name").alias("_from"), F.col("mapped_name").alias("_to"))
-    state = mapping.select(
-        "name",
-        F.col("name").alias("current"),
-        F.lit(0).alias("hops"),
-        F.array(F.col("name")).alias("path"),
-        F.lit(False).alias("cyclic"),
-        F.lit(False).alias("done"),
-    )
-    while True:
-        stepped = state.join(edges, F.col("current") == F.col("_from"), "left")
-        moves = (~F.col("done")) & F.col("_to").isNotNull() & (F.col("_to") != F.col("current"))
-        repeat = moves & F.array_contains(F.col("path"), F.col("_to"))
-        step = moves & ~repeat
-        state = checkpointed(stepped.select(
-            "name",
-            F.when(step, F.col("_to")).otherwise(F.col("current")).alias("current"),
-            F.when(step, F.col("hops") + 1).otherwise(F.col("hops")).alias("hops"),
-            F.when(step, F.concat(F.col("path"), F.array(F.col("_to")))).otherwise(F.col("path")).alias("path"),
-            (F.col("cyclic") | repeat).alias("cyclic"),
-            (F.col("done") | ~step).alias("done"),
-        ))
-        if state.where(~F.col("done")).isEmpty():
-            break
-    return state.select(
-        "name",
-        F.when(~F.col("cyclic"), F.col("current")).alias("final"),
-        F.col("hops").cast("int").alias("hops"),
-        "cyclic",
-    )
+    steps = mapping.select("name", F.col("mapped_name").alias("next"), F.when(F.col("mapped_name") == F.col("name"), 0).otherwise(1).alias("hops"))
+    values = steps.select(F.col("next").alias("name")).distinct().join(steps, "name", "left_anti")
+    pointers = stored(steps.union(values.select("name", F.col("name").alias("next"), F.lit(0).alias("hops"))), "pointers")
+    arrived, lost = _follow(pointers)
+    closed = arrived.select("name", F.col("next").alias("final"), "hops", F.lit(False).alias("cyclic"))
+    if not lost.isEmpty():
+        # After so many steps, every pointer leads to a name on a circle, and each of those is pointed to.
+        circles = lost.select(F.col("next").alias("name")).distinct().join(lost, "name").select("name", "least")
+        circles = stored(circles.join(circles.groupBy("least").agg(F.count(F.lit(1)).alias("length")), "least").select("name", "length"), "circles")
+        ways_in = pointers.join(lost, "name", "left_semi").join(circles, "name", "left").select(
+            "name", F.when(F.col("length").isNull(), F.col("next")).otherwise(F.col("name")).alias("next"), F.when(F.col("length").isNull(), 1).otherwise(0).alias("hops")
+        )
+        entered, _ = _follow(ways_in)
+        around = entered.join(circles.withColumnRenamed("name", "next"), "next")
+        closed = closed.union(around.select("name", F.lit(None).cast("string"), F.col("hops") + F.col("length") - 1, F.lit(True)))
+    return closed.join(mapping, "name", "left_semi").select("name", "final", F.col("hops").cast("int").alias("hops"), "cyclic")

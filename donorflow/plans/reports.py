@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from donorflow.functions import exact_sum
-from donorflow.operators import contacts, giving, quality, reports, tags
+from donorflow.operators import contacts, giving, quality, refunds, reports, tags
 from donorflow.plans.core import _tables, canonical_tags, constituent_tags, paid_donations
 from donorflow.settings import DEFAULT_RULES
 from donorflow.plans.sql_parts import CONSTITUENT_TEXT_COLUMNS, CONSTITUENT_TYPE, with_cleaned
@@ -442,3 +442,20 @@ LATE_DONATION_LINES_SQL = with_cleaned(
     """dl AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY row_seq) AS k FROM d) WHERE k = 1 AND gift_date IS NOT NULL),
 lt AS (SELECT *, epoch(received_at) - epoch((gift_date + 1)::TIMESTAMP) AS late_s FROM dl)""",
 )
+
+
+def refund_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The paid gift that each refund returns."""
+    return refunds.refund_matches(_tables(spark, data_dir).donations)
+
+
+def giving_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid giving by campaign, payment method and year, with all subtotals."""
+    return reports.giving_subtotals(paid_donations(spark, data_dir))
+
+
+GIVING_SUBTOTALS_SQL = with_cleaned(
+    """SELECT grouping(campaign) = 0 AS by_campaign, grouping(payment_method) = 0 AS by_method, grouping(year) = 0 AS by_year,
+  campaign, payment_method, year, count(*) AS lines, coalesce(sum(amount), 0)::DECIMAL(28,2) AS total, count(DISTINCT patron_id) AS donors
+FROM (SELECT *, year(gift_date)::INT AS year FROM paid) GROUP BY CUBE (campaign, payment_method, year)"""
+)

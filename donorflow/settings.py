@@ -68,6 +68,8 @@ EMAIL_MAX_LENGTH = 254
 
 # The one status that counts as money received.
 PAID_STATUS = "Paid"
+# The one status of a gift that was given back.
+REFUNDED_STATUS = "Refunded"
 
 FATAL_RULES = ("header_mismatch", "amount_malformed")
 
@@ -80,6 +82,7 @@ class Rules:
     non_company_words: tuple[str, ...] = NON_COMPANY_WORDS
     entry_date_layouts: tuple[tuple[str, str, str], ...] = ENTRY_DATE_LAYOUTS
     paid_status: str = PAID_STATUS
+    refunded_status: str = REFUNDED_STATUS
     email_pattern: str = EMAIL_PATTERN
     fatal_rules: tuple[str, ...] = FATAL_RULES
     # A table with at most this many rows is summed in one task.

@@ -1,6 +1,7 @@
 """Operator cases on small rows built here, odd rows included."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from donorflow.functions import format_money, is_well_formed, parse_amount, parse_entry_date, render_timestamp, strip
-from donorflow.operators import cleaning, contacts, giving, reports, tags
+from donorflow.operators import cleaning, contacts, giving, refunds, reports, tags
 from donorflow.sources import tables as src
 
 C_SCHEMA = ", ".join(f"{c} {t}" for c, t in src.CONSTITUENT_COLUMNS)
@@ -266,3 +267,49 @@ def test_near_matches_need_a_second_trait(spark):
     emails = spark.createDataFrame([(1, 1, "HOME@x.example")], "row_seq long, patron_id long, email string")
     found = {(r.row_seq, r.key_kind, r.survivor_id) for r in fuzzy_duplicates(records, emails).collect()}
     assert found == {(0, "address", 0), (1, "address", 0), (5, "address", 0), (3, "entry_day", 3), (4, "entry_day", 3)}
+
+
+def test_closure_follows_any_chain_and_circle(spark):
+    """Equal to following each name by itself; a chain of 10,000 names takes few rounds."""
+    rng = random.Random(21)
+    target = {f"n{n}": f"n{rng.randrange(400)}" for n in range(300)}
+    target |= {f"chain{n:05}": f"chain{n + 1:05}" for n in range(10_000)}
+    target |= {"self": "self", "c1": "c2", "c2": "c3", "c3": "c4", "c4": "c1", "tail1": "tail2", "tail2": "c3"}
+
+    def follow(name):
+        path = [name]
+        while path[-1] in target and target[path[-1]] != path[-1]:
+            if target[path[-1]] in path:
+                return None, len(path) - 1, True
+            path.append(target[path[-1]])
+        return path[-1], len(path) - 1, False
+
+    found = {r.name: (r.final, r.hops, r.cyclic) for r in tags.mapping_closure(spark.createDataFrame(list(target.items()), "name string, mapped_name string")).collect()}
+    last = target.keys() - {name for name in target if name.startswith("chain")}
+    assert found.keys() == target.keys()
+    assert {name: found[name] for name in last} == {name: follow(name) for name in last}
+    assert all(found[f"chain{n:05}"] == ("chain10000", 10_000 - n, False) for n in range(10_000))
+
+
+def test_refunds_take_the_latest_open_gift(spark):
+    """Equal to walking through the lines in order, with one patron who holds most of them."""
+    rng = random.Random(22)
+    rows = []
+    for seq in range(1500):
+        patron = rng.choice([100, 100, 100, 1, 2, None])
+        day = rng.choice([dt.date(2021, 1, 1) + dt.timedelta(rng.randrange(200))] * 30 + [None])
+        rows.append((seq, patron, Decimal(rng.choice(["5.00", "5.00", "20.00"])), day, rng.choice(["Paid", "Refunded", "Refunded", "refunded", None])))
+    rows += rng.sample(rows, 100)  # delivered twice
+    df = spark.createDataFrame(rows, "row_seq long, patron_id long, amount decimal(18,2), gift_date date, status string").repartition(6)
+    still_open, expected = {}, set()
+    for seq, patron, amount, day, status in sorted(set(rows), key=lambda r: (r[3] or dt.date.min, r[0])):
+        gifts = still_open.setdefault((patron, amount), [])
+        complete = patron is not None and day is not None
+        if status == "Paid" and complete:
+            gifts.append((seq, day))
+        elif status == "Refunded":
+            expected.add((seq, patron, amount, day, *(gifts.pop() if complete and gifts else (None, None))))
+    found = [tuple(r) for r in refunds.refund_matches(df).collect()]
+    assert len(found) == len(expected) and set(found) == expected
+    assert sum(row[4] is not None for row in found) > 200
+    assert refunds.refund_matches(df.limit(0)).count() == 0
