@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from donorflow.functions import exact_sum
-from donorflow.operators import contacts, giving, quality, refunds, reports, tags
+from donorflow.operators import contacts, giving, quality, refunds, reports, summaries, tags
 from donorflow.plans.core import _tables, canonical_tags, constituent_tags, paid_donations
+from donorflow.session import stored
 from donorflow.settings import DEFAULT_RULES
 from donorflow.plans.sql_parts import CONSTITUENT_TEXT_COLUMNS, CONSTITUENT_TYPE, with_cleaned
 from donorflow.operators import cleaning
@@ -459,3 +460,14 @@ GIVING_SUBTOTALS_SQL = with_cleaned(
   campaign, payment_method, year, count(*) AS lines, coalesce(sum(amount), 0)::DECIMAL(28,2) AS total, count(DISTINCT patron_id) AS donors
 FROM (SELECT *, year(gift_date)::INT AS year FROM paid) GROUP BY CUBE (campaign, payment_method, year)"""
 )
+
+
+def campaign_donor_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of donors that each two campaigns share."""
+    return summaries.shared_donors(stored(summaries.donor_summaries(paid_donations(spark, data_dir)), "campaign-donors"))
+
+
+def gift_quantiles_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical gifts of every campaign by year, quarter and over all time, from monthly summaries."""
+    months = stored(summaries.amount_summaries(paid_donations(spark, data_dir)), "campaign-amounts")
+    return summaries.period_quantiles(months)
