@@ -13,11 +13,12 @@ that share a key with an item are verified by their exact edit distance.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from donorflow.llm.texts import hash_words, texts_udf
@@ -39,14 +40,14 @@ class LeakRules:
     max_edits: float = 0.2
     min_words: int = 5
     recall: float = 0.99
-    damaged: float = 0.3
+    damaged: float = 0.5
     sampled: int = 4
     steps: int = 7
-    shared_words: float = 0.5
+    shared_words: float = 0.25
     items_per_pass: int = 5000
 
 
-MOST_REPETITIONS = 32
+MOST_REPETITIONS = 64
 
 
 def walk_keys(hashes: np.ndarray, starts: np.ndarray, steps: np.ndarray, seed: int,
@@ -139,8 +140,8 @@ class LeakFinder:
         self.tables = []
         if not split:
             return
-        # Short items need more repetitions; those of up to twice the length are taken together, and very long ones as one group.
-        groups = [max(rules.min_words, 1 << min(6, int(math.log2(n)))) for n in self.lengths]
+        # Short items need more repetitions; those of about the same length are taken together, and very long ones as one group.
+        groups = [max(rules.min_words, int(2 ** (int(4 * math.log2(min(n, 64))) / 4))) for n in self.lengths]
         needed = {length: repetitions_for(length, rules) for length in set(groups)}
         hashes = [hash_words(b" ".join(words))[0] for _, words in split]
         for seed, steps in enumerate(sampled_steps(rules)[: max(needed.values())]):
@@ -204,6 +205,19 @@ class LeakFinder:
         return 0 if text in near else edits_within(text, near, int(self.rules.max_edits * len(text)))
 
 
+def searches(benchmark: DataFrame, rules: LeakRules, item: str, item_text: str) -> Iterator[Callable[[str], Column]]:
+    """For each pass over the benchmark, a column function that gives the items found in a text and their edits."""
+    spark = benchmark.sparkSession
+    items = benchmark.where(F.col(item_text).isNotNull() & F.col(item).isNotNull()).select(
+        F.col(item).cast("long").alias("item"), F.col(item_text).alias("item_text")
+    ).distinct()
+    passes = max(1, math.ceil(items.count() / rules.items_per_pass))
+    for turn in range(passes):
+        own = items.where(F.pmod(F.xxhash64("item", "item_text"), F.lit(passes)) == turn).collect()
+        finder = spark.sparkContext.broadcast(LeakFinder(sorted((r["item"], r.item_text) for r in own), rules))
+        yield texts_udf("items array<long>, edits array<int>", lambda texts, finder=finder: finder.value.search(texts))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules(), key: str = "doc_id",
                text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
     """(key, item, edits): each benchmark item that occurs in a document, with its edit distance in characters.
@@ -214,16 +228,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     short to tell a leak from chance, so they match nothing. Repeated rows
     give repeated results.
     """
-    spark = docs.sparkSession
-    items = benchmark.where(F.col(item_text).isNotNull() & F.col(item).isNotNull()).select(
-        F.col(item).cast("long").alias("item"), F.col(item_text).alias("item_text")
-    ).distinct()
-    passes = max(1, math.ceil(items.count() / rules.items_per_pass))
     found = None
-    for turn in range(passes):
-        own = items.where(F.pmod(F.xxhash64("item", "item_text"), F.lit(passes)) == turn).collect()
-        finder = spark.sparkContext.broadcast(LeakFinder(sorted((r["item"], r.item_text) for r in own), rules))
-        search = texts_udf("items array<long>, edits array<int>", lambda texts, finder=finder: finder.value.search(texts))
+    for search in searches(benchmark, rules, item, item_text):
         leaks = docs.select(F.col(key), search(text).alias("_found")).select(
             key, F.explode(F.arrays_zip("_found.items", "_found.edits")).alias("_leak")
         ).select(key, F.col("_leak.items").alias(item), F.col("_leak.edits").alias("edits"))
@@ -231,7 +237,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     return found
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules(), key: str = "doc_id",
-                  text: str = "text") -> DataFrame:
-    """The documents in which no benchmark item was found."""
-    return docs.join(find_leaks(docs, benchmark, rules, key, text).select(key).distinct(), key, "left_anti").select(docs.columns)
+def without_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules(), text: str = "text",
+                  item: str = "item_id", item_text: str = "text") -> DataFrame:
+    """The documents in which no benchmark item was found. Each row is judged by its own text, so no key is needed."""
+    for search in searches(benchmark, rules, item, item_text):
+        docs = docs.where(F.size(search(text)["items"]) == 0)
+    return docs

@@ -161,19 +161,19 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] | DataFrame, key:
     """The mixed documents: a row for each pass over a document and for each piece of one.
 
     A piece's text is cut between words. Documents of which nothing is taken are
-    left out. Rows that repeat a key are taken alike. Options are those of plan_mix.
+    left out. Rows that repeat a key are taken alike, by the plan of the shortest one. All columns of
+    `docs` stay, whatever their names. Options are those of plan_mix.
     """
     plan = plan_mix(docs, weights, key=key, text=text, **options)
     whole = F.struct(F.lit(0).cast("long").alias("first"), F.col("size").alias("last"))
-    copies = plan.where("taken > 0").select(
-        F.col(key).alias("_key"), "size", F.concat(F.array_repeat(whole, F.col("passes")), "pieces").alias("_parts")
-    ).dropDuplicates(["_key"])
+    parts = F.struct("size", F.concat(F.array_repeat(whole, F.col("passes")), "pieces").alias("parts"))
+    copies = plan.where("taken > 0").groupBy(F.col(key).alias("_key")).agg(F.min(parts).alias("_plan"))
     words = F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
     part = F.array_join(F.slice(words, F.col("_part.first") + 1, F.col("_part.last") - F.col("_part.first")), "")
-    is_whole = (F.col("_part.first") == 0) & (F.col("_part.last") == F.col("size"))
+    is_whole = (F.col("_part.first") == 0) & (F.col("_part.last") == F.col("_plan.size"))
     return (
         docs.join(copies, F.col(key).eqNullSafe(F.col("_key")))
-        .withColumn("_part", F.explode("_parts"))
+        .withColumn("_part", F.explode("_plan.parts"))
         .withColumn(text, F.when(is_whole, F.col(text)).otherwise(part))
         .select(docs.columns)
     )

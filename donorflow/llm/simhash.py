@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from donorflow.llm.texts import text_udf
 from donorflow.operators.components import connected_components
-from donorflow.session import checkpointed
+from donorflow.session import checkpointed, stored
 
 SEED = 42
 BLOCKS = (5,) * 11 + (3,) * 3
@@ -193,7 +193,15 @@ def near_duplicates(docs: DataFrame, width: int = 3, distance: int = 3, key: str
     )
 
 
-def keep_one_of_each(docs: DataFrame, width: int = 3, distance: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without near duplicates: of each linked group, the one with the smallest key stays."""
-    groups = near_duplicates(docs, width, distance, key, text)
-    return docs.join(groups.where(F.col("component_id") != F.col(key)).select(key).distinct(), key, "left_anti").select(docs.columns)
+def keep_one_of_each(docs: DataFrame, width: int = 3, distance: int = 3, text: str = "text") -> DataFrame:
+    """The documents without near duplicates: of each linked group, the first row stays.
+
+    Rows are numbered and written down first, so that repeated rows and rows without a key are told
+    apart as well. All columns of `docs` stay, whatever their names.
+    """
+    row = "_row"
+    while row in docs.columns:
+        row += "_"
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    others = near_duplicates(numbered, width, distance, row, text).where(F.col("component_id") != F.col(row))
+    return numbered.join(others.select(row), row, "left_anti").select(docs.columns)

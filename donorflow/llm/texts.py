@@ -42,11 +42,14 @@ def text_udf(schema: str, function: Callable[[bytes], tuple]) -> Callable[[Colum
 
 def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     """Add the struct's fields as columns; a column of the same name (in any letter case) is replaced."""
-    held = df.withColumn("_fields", struct)
-    added = held.schema["_fields"].dataType.names
+    fields = "_fields"
+    while fields in df.columns:
+        fields += "_"
+    held = df.withColumn(fields, struct)
+    added = held.schema[fields].dataType.names
     taken = {name.lower() for name in added}
     kept = [F.col(f"`{name}`") for name in df.columns if name.lower() not in taken]
-    return held.select(*kept, *[F.col("_fields")[name].alias(name) for name in added])
+    return held.select(*kept, *[F.col(fields)[name].alias(name) for name in added])
 
 
 BLOCK = 1 << 20

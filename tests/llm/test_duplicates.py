@@ -147,3 +147,20 @@ def test_repeated_passages_match_brute_force(spark, monkeypatch):
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.remove_repeats(documents(spark, texts)).collect()}
     assert got == covered([(i, (t or "").encode()) for i, t in enumerate(texts)])
     assert repeats.remove_repeats(documents(spark, texts).limit(0)).count() == 0
+
+
+def test_leaks_with_typos_in_many_words_are_found():
+    """One wrong letter in up to 45 % of the words, always within the edit limit."""
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randrange(2, 9)))
+
+    def mistyped(words, share):
+        wrong = set(rng.sample(range(len(words)), int(share * len(words))))
+        return [w[:-1] + "z" if i in wrong else w for i, w in enumerate(words)]
+
+    items = [[word() for _ in range(length)] for length in (16, 58, 200) for _ in range(60)]
+    finder = decontamination.LeakFinder([(i, " ".join(item)) for i, item in enumerate(items)], decontamination.LeakRules())
+    for share in (0.3, 0.45):
+        texts = [" ".join([word() for _ in range(40)] + mistyped(item, share) + [word()]).encode() for item in items]
+        found = [i in hits for i, (hits, _) in enumerate(finder.search(texts))]
+        assert sum(found) >= 0.95 * len(items), share
