@@ -10,6 +10,7 @@ publishes a newer complete run.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,15 +99,21 @@ def migration_job(spark: SparkSession, data_dir: str) -> DataFrame:
 CSV_OUTPUTS = {"profiles": PROFILE_COLUMNS, "tag_counts": ("tag_name", "tag_count"), "issues": ISSUE_COLUMNS}
 
 
-def deliver_csv(spark: SparkSession, t: src.DonorTables, columns: dict[str, list[str]], out_dir: str, rules: Rules) -> DataFrame:
+def deliver_csv(
+    spark: SparkSession, read: Callable[[], src.DonorTables], columns: dict[str, list[str]], out_dir: str, rules: Rules
+) -> DataFrame:
     """Validate, write the issues as CSV and, if none is fatal, profiles and tag counts too.
 
+    columns: those of the run's own exports. They are checked first, and `read` is only
+    called if none is missing.
+
     Returns (output, written, rows, fatal). An output that is not written, or whose
     writing is stopped, stays as an earlier run left it.
     """
     if src.has_missing_columns(columns):
         found = quality.header_issues(spark, columns, rules)
     else:
+        t = read()
         verdicts = contacts.domain_verdicts(t.domain_status)
         found = quality.issues(spark, columns, t.constituents, t.emails, t.donations, t.tag_mapping, verdicts, rules)
     publish_csv(found, f"{out_dir}/issues")
@@ -125,11 +132,12 @@ def deliver_csv(spark: SparkSession, t: src.DonorTables, columns: dict[str, list
 def csv_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver an export and then the next, corrected one to the same place; non-positive gifts stop a run too."""
     rules = replace(DEFAULT_RULES, fatal_rules=(*DEFAULT_RULES.fatal_rules, "amount_non_positive"))
-    columns = {name: src.read_raw(spark, data_dir, name).columns for name in src.DONOR_EXPORTS}
+    earlier_columns = {name: src.read_raw(spark, data_dir, name).columns for name in src.DONOR_EXPORTS}
     out_dir = new_work_dir(spark, "csv-migration")
+    exports = ((src.read_donor_tables, earlier_columns), (src.read_next_export, src.next_columns(spark, data_dir)))
     runs = None
-    for run, read in enumerate((src.read_donor_tables, src.read_next_export), 1):
-        result = deliver_csv(spark, read(spark, data_dir, rules), columns, out_dir, rules)
+    for run, (read, columns) in enumerate(exports, 1):
+        result = deliver_csv(spark, lambda read=read: read(spark, data_dir, rules), columns, out_dir, rules)
         result = result.select(F.lit(run).alias("run"), "*")
         runs = result if runs is None else runs.unionByName(result)
     return runs

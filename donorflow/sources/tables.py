@@ -8,7 +8,7 @@ nulls. Only the selected columns are read, so Parquet scans prune the rest.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -174,20 +174,34 @@ def read_donor_tables(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT
 
 
 def with_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
-    """The table as the next export has it: lines named by a change are replaced, removed or added."""
-    kept = table.join(changes.select("row_seq"), "row_seq", "left_anti").select(table.columns)
-    return kept.unionByName(changes.where(~F.coalesce("removed", F.lit(False))).select(table.columns))
+    """The table as the next export has it: lines named by a change are replaced, removed or added.
+
+    The next export has the columns of its changes; where the table lacks one, unchanged lines have no value.
+    """
+    kept = table.join(changes.select("row_seq"), "row_seq", "left_anti")
+    changed = changes.where(~F.coalesce("removed", F.lit(False))).drop("removed")
+    return kept.unionByName(changed, allowMissingColumns=True).select(changed.columns)
+
+
+#: The table that holds what the next export changes in each export.
+CHANGES = {"constituents": "constituent_changes", "emails": "email_changes", "donations": "donation_changes"}
+
+
+def next_columns(spark: SparkSession, data_dir: str) -> dict[str, list[str]]:
+    """The columns that each export has next time."""
+    return {name: [c for c in read_raw(spark, data_dir, changes).columns if c != "removed"] for name, changes in CHANGES.items()}
 
 
 def read_next_export(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DonorTables:
     """Like read_donor_tables, with the changes of the next export applied."""
 
-    def changed(name: str, changes: str) -> DataFrame:
-        return with_changes(read_raw(spark, data_dir, name), read_raw(spark, data_dir, changes))
+    def changed(name: str) -> DataFrame:
+        return with_changes(read_raw(spark, data_dir, name), read_raw(spark, data_dir, CHANGES[name]))
 
-    return replace(
-        read_donor_tables(spark, data_dir, rules),
-        constituents=scan_constituents(changed("constituents", "constituent_changes"), rules),
-        emails=scan_emails(changed("emails", "email_changes"), rules),
-        donations=scan_donations(changed("donations", "donation_changes"), rules),
+    return DonorTables(
+        tag_mapping=scan_tag_mapping(read_raw(spark, data_dir, "tag_mapping")),
+        domain_status=scan_domain_status(read_raw(spark, data_dir, "domain_status")),
+        constituents=scan_constituents(changed("constituents"), rules),
+        emails=scan_emails(changed("emails"), rules),
+        donations=scan_donations(changed("donations"), rules),
     )

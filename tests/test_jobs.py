@@ -3,13 +3,14 @@
 import tempfile
 from dataclasses import replace
 
+import pytest
 from pyspark.sql import functions as F
 
 from donorflow.operators import tags
 from donorflow.plans import core, migration, refresh
 from donorflow.plans.profiles import PROFILE_COLUMNS, build_profiles
 from donorflow.sources.csv import publish_csv, read_published
-from donorflow.sources.tables import read_donor_tables, read_next_export, read_raw
+from donorflow.sources.tables import CHANGES, read_donor_tables, read_next_export, read_raw
 from tests.helpers import rows_of
 
 
@@ -38,6 +39,19 @@ def test_csv_migration_delivers_once_the_export_is_corrected(spark, data_root):
     assert got[2, "tag_counts"].rows == tags.count_tags(build_profiles(t)).count()
 
 
+@pytest.mark.parametrize("lacking", ["constituents", "constituent_changes"])
+def test_csv_migration_stops_the_run_whose_column_is_missing(spark, data_root, lacking):
+    work = tempfile.mkdtemp(prefix="csv-headers-")
+    for name in (*CHANGES, *CHANGES.values(), "tag_mapping", "domain_status"):
+        table = read_raw(spark, f"{data_root}/sf0.001", name)
+        (table.drop("company") if name == lacking else table).write.parquet(f"{work}/{name}.parquet")
+    got = {(r.run, r.output): r for r in migration.csv_migration(spark, work).collect()}
+    stopped, other = (1, 2) if lacking == "constituents" else (2, 1)
+    assert got[stopped, "issues"].written and got[stopped, "issues"].rows == got[stopped, "issues"].fatal == 1
+    assert not got[stopped, "profiles"].written and not got[stopped, "tag_counts"].written
+    assert got[other, "issues"].rows > 1 and got[2, "profiles"].written == (stopped == 1)
+
+
 def test_migration_writes_profiles_without_fatal_findings(spark, data_root):
     work = tempfile.mkdtemp(prefix="migration-clean-")
     for name in ("constituents", "emails", "donations", "tag_mapping", "domain_status"):
