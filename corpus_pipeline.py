@@ -1,6 +1,8 @@
 """From raw documents to a training mix: filter, remove copies and benchmark leaks, mask personal data, mix sources.
 
 Each stage takes what the stage before it kept and is written down before the next one starts.
+The stages that work on texts in Python set how many rows the session sends there at once, so that
+long texts fit into the memory of the workers.
 """
 
 from __future__ import annotations
@@ -12,6 +14,14 @@ from donorflow.llm import decontamination, mixing, personal_data, quality, queri
 from donorflow.session import new_work_dir
 
 
+#: Rows that go to Python at once; Spark's own 10,000 are meant for short values.
+BATCH_ROWS = 1000
+
+
+def bound_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def with_text(docs: DataFrame, text: str, columns: list[str]) -> DataFrame:
     """The documents with another column as their text, and its length."""
     changed = docs.withColumn("text", F.col(text))
@@ -20,21 +30,25 @@ def with_text(docs: DataFrame, text: str, columns: list[str]) -> DataFrame:
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove failing lines, and documents that fail the quality rules."""
+    bound_batches(spark)
     return with_text(quality.clean_documents(docs).where("kept"), "clean_text", docs.columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group."""
+    bound_batches(spark)
     return simhash.keep_one_of_each(docs, width=3, distance=3)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove documents that hold a benchmark item."""
+    bound_batches(spark)
     return decontamination.without_leaks(docs, queries.table(spark, data_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by its kind."""
+    bound_batches(spark)
     return with_text(personal_data.mask_personal_data(docs), "text", docs.columns)
 
 
