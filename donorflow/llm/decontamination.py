@@ -35,10 +35,13 @@ class LeakRules:
     chance of finding a leak in which `damaged` of the words are changed (a typo
     changes a whole word, so this is more than max_edits). sampled: steps in a key,
     out of a walk of `steps`. shared_words: part of an item's different words that a leak still has.
+    Items of fewer than `min_words` words only match unedited, those of fewer than
+    `least_words` not at all, as texts hold them by chance.
     """
 
     max_edits: float = 0.2
     min_words: int = 5
+    least_words: int = 3
     recall: float = 0.99
     damaged: float = 0.5
     sampled: int = 4
@@ -104,6 +107,16 @@ def repetitions_for(length: int, rules: LeakRules, trials: int = 400) -> int:
     return MOST_REPETITIONS
 
 
+def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """One hash for every run of `length` words."""
+    count = max(0, len(hashes) - length + 1)
+    runs = np.zeros(count, np.uint64)
+    for k in range(length):
+        runs = (runs ^ hashes[k : k + count]) * MIX
+        runs ^= runs >> np.uint64(31)
+    return runs
+
+
 def edits_within(item: str, text: str, most: int) -> int | None:
     """Fewest edits that turn the item into some part of the text, or None if over `most`.
 
@@ -132,8 +145,13 @@ class LeakFinder:
     def __init__(self, items: list[tuple[int, str]], rules: LeakRules) -> None:
         self.rules = rules
         split = [(item, text.encode().lower().split()) for item, text in items]
+        short = [(item, words) for item, words in split if rules.least_words <= len(words) < rules.min_words]
         split = [(item, words) for item, words in split if len(words) >= rules.min_words]
-        self.items = [item for item, _ in split]
+        self.items = [item for item, _ in split + short]
+        self.short: dict[int, dict[int, list[tuple[int, list[bytes]]]]] = {}  # items by length and hash
+        for i, (_, words) in enumerate(short, len(split)):
+            run = int(run_hashes(hash_words(b" ".join(words))[0], len(words))[0])
+            self.short.setdefault(len(words), {}).setdefault(run, []).append((i, words))
         self.lengths = [len(words) for _, words in split]
         self.vocabularies = [set(words) for _, words in split]
         self.texts = [b" ".join(words).decode("utf-8", "replace") for _, words in split]
@@ -174,9 +192,16 @@ class LeakFinder:
         results: list[dict[int, int]] = [{} for _ in texts]
         joined = b"\n".join(texts).lower()
         hashes, firsts, ends = hash_words(joined)
-        if not self.tables or not len(hashes):
+        if not self.items or not len(hashes):
             return [([], []) for _ in texts]
         borders = np.searchsorted(firsts, np.cumsum([0] + [len(text) + 1 for text in texts]))
+        for length, items in self.short.items():
+            runs = run_hashes(hashes, length)
+            for start in np.flatnonzero(np.isin(runs, np.array(list(items), np.uint64))):
+                which = int(np.searchsorted(borders, start, "right")) - 1
+                words = joined[firsts[start] : ends[start + length - 1]].split()
+                if start + length <= borders[which + 1]:
+                    results[which].update((item, 0) for item, own in items[int(runs[start])] if own == words)
         tried: set[tuple[int, int]] = set()
         for steps, seed, known, keys, entry, offset in self.tables:
             padded = np.concatenate((hashes, np.zeros(steps[-1] + 1, np.uint64)))
@@ -224,9 +249,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
     Letter case and white space don't count. The benchmark is the query set: it is
     taken in passes of about `items_per_pass` items, each over all documents. Null
-    texts hold nothing, and items of fewer than `min_words` words are too
-    short to tell a leak from chance, so they match nothing. Repeated rows
-    give repeated results.
+    texts hold nothing. Items of fewer than `min_words` words are only found
+    unedited, and those of fewer than `least_words` never. Repeated rows give
+    repeated results.
     """
     found = None
     for search in searches(benchmark, rules, item, item_text):

@@ -30,6 +30,7 @@ WINDOW, GRAM = 50, 20
 RUN = 32  # most windows that are sent together: one bit of a mask for each
 CHUNK_BYTES = 8 << 20
 BLOCK_BYTES = 1 << 20
+NO_KEY = (1 << 63) - 1  # stands for a null key
 FIRST, SECOND = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -283,12 +284,13 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     string of WINDOW bytes around it also starts in a document with a smaller
     key; strings are judged on the input, not on what is left. kept holds the
     remaining bytes, which may break a character. Keys are integers; rows with
-    equal keys don't count as each other's repeats.
+    equal keys don't count as each other's repeats. Rows without a key come after all others.
     """
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     parts = max(1, math.ceil(total / CHUNK_BYTES))
     chunks = docs.select(
-        F.pmod(F.xxhash64(key), F.lit(parts)).cast("long").alias("chunk"), F.col(key).cast("long").alias("key"),
+        F.pmod(F.xxhash64(key, text), F.lit(parts)).cast("long").alias("chunk"),
+        F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("key"),
         F.coalesce(F.col(text), F.lit("")).cast("binary").alias("body"),
     )
 
@@ -307,4 +309,4 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     result = chunks.groupBy("chunk").cogroup(judged.groupBy("chunk")).applyInArrow(
         finished, "key long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
-    return result.withColumnRenamed("key", key)
+    return result.withColumn("key", F.nullif("key", F.lit(NO_KEY))).withColumnRenamed("key", key)

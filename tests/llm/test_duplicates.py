@@ -147,6 +147,16 @@ def test_repeated_passages_match_brute_force(spark, monkeypatch):
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.remove_repeats(documents(spark, texts)).collect()}
     assert got == covered([(i, (t or "").encode()) for i, t in enumerate(texts)])
     assert repeats.remove_repeats(documents(spark, texts).limit(0)).count() == 0
+    without_keys = documents(spark, ["x" + base[3], base[3], base[3]], ids=[5, None, None])
+    got = sorted((r.doc_id is None, r.n_removed) for r in repeats.remove_repeats(without_keys).collect())
+    assert got == [(False, 0), (True, len(base[3].encode())), (True, len(base[3].encode()))]
+
+
+def test_short_items_are_found_unedited():
+    items = [(1, "What is a fjord"), (2, "name the capital"), (3, "a fjord"), (4, "What is a river")]
+    finder = decontamination.LeakFinder(items, decontamination.LeakRules())
+    texts = [b"He asked:  what IS\na fjord", b"what is a", b"fjord or name the capital", b"", b"what is the river"]
+    assert [found for found, _ in finder.search(texts)] == [[1], [], [2], [], []]
 
 
 def test_leaks_with_typos_in_many_words_are_found():
