@@ -3,16 +3,18 @@
 The patterns find e-mail addresses, IPv4 addresses, payment cards and
 international phone numbers. The field then labels looser mentions, such as the
 same number written without its country code or an address written with "(at)".
-Mentions are linked to their neighbours and, however far apart, to earlier
-mentions of the same value; loopy message passing makes the labels of linked
-mentions agree.
+Each has some evidence of its own, from its spelling and the word before it. Mentions
+are linked to their neighbours and, however far apart, to the last earlier mention of the
+same or a similar value; loopy message passing makes the labels of linked mentions agree.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -27,8 +29,13 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-LOOSE_EMAIL = re.compile(r"[\w.%+-]+ ?(?:@|[(\[]at[)\]]) ?[\w-]+(?: ?(?:\.|[(\[]dot[)\]]) ?[\w-]+)+", re.I)
+# Looser spellings. An address is searched outwards from its sign: at most 64 characters to the left, as addresses allow.
+AT_SIGN = re.compile(r" ?(@|[(\[]at[)\]]) ?", re.I)
+LOOSE_LOCAL = re.compile(r"[\w.%+-]+\Z")
+LOOSE_DOMAIN = re.compile(r"[\w-]++(?:(?:\.| ?[(\[]dot[)\]] ?)[\w-]++)+", re.I)
 LOOSE_NUMBER = re.compile(r"\(?[0-9](?:[ ()./-]{0,2}[0-9]){6,18}")
+AREA_CODE = re.compile(r"\([0-9]{2,5}\) ?[0-9]")
+NAMED_NUMBER = re.compile(r"(?:tel|phone|mobile|fax|call|whatsapp)[a-z]{0,5}[ .:#]{1,3}\Z", re.I)
 
 Span = tuple[str, int, int]
 
@@ -51,6 +58,20 @@ def passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[::-2])) + sum(d - 9 if d > 9 else d for d in doubled)) % 10 == 0
 
 
+def loose_emails(text: str) -> Iterator[tuple[int, int]]:
+    """Addresses in any spelling, such as "jane (at) example (dot) org", found from their signs."""
+    free = 0
+    for sign in AT_SIGN.finditer(text):
+        if sign.start() < free:
+            continue
+        left = max(free, sign.start() - 64)
+        local = LOOSE_LOCAL.search(text[left : sign.start()])
+        domain = LOOSE_DOMAIN.match(text, sign.end()) if local else None
+        if domain:
+            free = domain.end()
+            yield left + local.start(), free
+
+
 def digits_of(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
@@ -70,8 +91,11 @@ def pattern_spans(text: str) -> list[Span]:
 # Potentials of the field, as logarithms. Label 0 is "not personal"; the others follow KINDS.
 OWN_PATTERN = 8.0  # a mention that a pattern found keeps its kind
 LOOSE = -2.5  # a loose mention is not personal by itself
+SPELLED_OUT = 4.0  # unless an address hides its sign as "(at)",
+NUMBER_CUE = 3.0  # or a number has an area code in brackets or follows a word like "phone"
 IMPOSSIBLE = -20.0  # an address can't be a number
 SAME_VALUE = 4.0  # two mentions of one value agree
+SIMILAR_VALUE = 2.0  # so do addresses of one domain, and numbers that end alike
 NEIGHBOURS = 0.3  # so do neighbours, a little
 
 
@@ -83,6 +107,22 @@ def value_key(kind: str, text: str) -> tuple[str, str]:
     return ("ip", text) if kind == "ip" else ("number", digits_of(text)[-9:])
 
 
+def similar_key(key: tuple[str, str]) -> tuple[str, str]:
+    """What similar values share: the domain of an address, the last six digits of a number."""
+    kind, value = key
+    return f"like {kind}", value.rpartition("@")[2] if kind == "email" else value if kind == "ip" else value[-6:]
+
+
+def own_evidence(text: str, start: int, end: int, kind: str) -> np.ndarray:
+    """How much a loose mention's spelling and the words before it speak for each label."""
+    scores = np.array([0.0] + [LOOSE if (k == "email") == (kind == "email") and k != "ip" else IMPOSSIBLE for k in KINDS])
+    if kind == "email" and "@" not in text[start:end]:
+        scores[1 + KINDS.index("email")] += SPELLED_OUT
+    if kind == "number" and (AREA_CODE.match(text, start) or NAMED_NUMBER.search(text[max(0, start - 20) : start])):
+        scores[1 + KINDS.index("phone")] += NUMBER_CUE
+    return scores
+
+
 def label_marginals(unary: np.ndarray, edges: np.ndarray, strength: np.ndarray, rounds: int = 12) -> np.ndarray:
     """Most likely labels by loopy sum-product message passing.
 
@@ -108,15 +148,14 @@ def label_marginals(unary: np.ndarray, edges: np.ndarray, strength: np.ndarray,
 def added_spans(text: str, base: list[Span]) -> list[Span]:
     """Loose mentions outside the base spans that the field labels as personal data."""
     taken = sorted((start, end) for _, start, end in base)
-    starts, reach = [s for s, _ in taken], np.maximum.accumulate([e for _, e in taken])
+    starts, reach = [s for s, _ in taken], list(accumulate((e for _, e in taken), max))
     mentions = [(start, end, kind, True) for kind, start, end in base]
-    patterns = [("email", LOOSE_EMAIL)] if any(k == "email" for k, *_ in base) else []
-    patterns += [("number", LOOSE_NUMBER)] if any(k in ("card", "phone") for k, *_ in base) else []
-    for kind, pattern in patterns:
-        for m in pattern.finditer(text):
-            before = np.searchsorted(starts, m.end()) - 1
-            if before < 0 or reach[before] <= m.start():
-                mentions.append((*m.span(), kind, False))
+    loose = [(*span, "email") for span in loose_emails(text)]
+    loose += [(*m.span(), "number") for m in LOOSE_NUMBER.finditer(text)]
+    for start, end, kind in loose:
+        before = bisect_left(starts, end) - 1
+        if before < 0 or reach[before] <= start:
+            mentions.append((start, end, kind, False))
     if len(mentions) == len(base):
         return []
     mentions.sort()
@@ -126,18 +165,20 @@ def added_spans(text: str, base: list[Span]) -> list[Span]:
         if certain:
             unary[i, 1 + KINDS.index(kind)] = OWN_PATTERN
         else:
-            unary[i, 1:] = [LOOSE if (k == "email") == (kind == "email") and k != "ip" else IMPOSSIBLE for k in KINDS]
+            unary[i] = own_evidence(text, start, end, kind)
         key = value_key(kind, text[start:end])
+        alike = similar_key(key)
         if key in last:
             edges.append((last[key], i))
             strength.append(SAME_VALUE)
+        elif alike in last:
+            edges.append((last[alike], i))
+            strength.append(SIMILAR_VALUE)
         if i and start - mentions[i - 1][1] < 40:
             edges.append((i - 1, i))
             strength.append(NEIGHBOURS)
-        last[key] = i
-    if not edges:
-        return []
-    labels = label_marginals(unary, np.array(edges), np.array(strength))
+        last[key] = last[alike] = i
+    labels = label_marginals(unary, np.array(edges, np.int64).reshape(-1, 2), np.array(strength))
     return [
         (KINDS[label - 1], start, end)
         for label, (start, end, _, certain) in zip(labels, mentions)
@@ -164,7 +205,7 @@ def masked(text: str, spans: list[Span]) -> str:
 def inspect(value: bytes) -> tuple:
     text = value.decode("utf-8", "replace")
     base = pattern_spans(text)
-    spans = base + added_spans(text, base) if base else base
+    spans = base + added_spans(text, base)
     counts = [sum(kind == k for k, *_ in base) for kind in KINDS]
     return *counts, hashlib.sha256(written(base).encode()).hexdigest(), written(spans), masked(text, spans)
 
