@@ -15,7 +15,7 @@ TOKENS_PER_UNIT = {"image": 256, "audio": 25, "document": 800}
 ANGLE = r"<(?=\||/?s>|</?SYS>>|[^>]{0,7}\z)"
 BRACKET = r"\[(?=/?INST\]|[^\]]{0,5}\z)"
 ESCAPES = (("<", "&lt;"), ("[", "&#91;"), ("\n", "&#10;"))
-AMPERSAND = r"&(?=amp;|lt;|#91;|#10;)"
+AMPERSAND = r"&(?=amp;|lt;|#91;|#10;|[^;]{0,3}\z)"
 
 
 def escape(text: Column) -> Column:

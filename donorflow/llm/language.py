@@ -12,10 +12,9 @@ from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from donorflow.llm.texts import text_udf, with_fields
+from donorflow.llm.texts import sample_keys, sampled_texts, text_udf, with_fields
 
 BUCKETS = 1 << 14
 ORDERS = (2, 3, 4)
@@ -137,21 +136,14 @@ def fit(labelled: DataFrame, texts_per_language: int = 300, text: str = "text",
         key: str = "doc_id") -> LanguageModel:
     """Fit on at most `texts_per_language` whole texts of each language, chosen by a hash of the key.
 
-    Rows with a null language are not used, nor sampled texts without letters.
+    Rows with a null key or language are not used, nor sampled texts without letters.
+    A repeated key counts once.
     """
-    by_hash = Window.partitionBy("_language").orderBy(F.xxhash64("_key"), "_key")
-    chosen = (
-        labelled.where(F.col(language).isNotNull())
-        .select(F.col(key).alias("_key"), F.col(language).alias("_language"))
-        .withColumn("_place", F.row_number().over(by_hash))
-        .where(F.col("_place") <= texts_per_language)
-        .select("_key", "_language")
-    )
-    sampled = labelled.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(F.broadcast(chosen), "_key")
-    rows = sampled.select("_key", "_language", text_udf("grams array<int>, counts array<int>", gram_counts)("_text").alias("_c"))
-    found = sorted((r for r in rows.collect() if r._c.grams), key=lambda r: (r._key, r._language))
+    sampled = sampled_texts(labelled, key, text, sample_keys(labelled, key, language, texts_per_language))
+    rows = sampled.select("_key", "_label", text_udf("grams array<int>, counts array<int>", gram_counts)("_text").alias("_c"))
+    found = sorted((r for r in rows.collect() if r._c.grams), key=lambda r: (r._key, r._label))
     pairs = [(np.array(r._c.grams), np.array(r._c.counts, float)) for r in found]
-    return train(pairs, [r._language for r in found])
+    return train(pairs, [r._label for r in found])
 
 
 def gram_counts(text: bytes) -> tuple[np.ndarray, np.ndarray]:

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -52,6 +52,28 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     return held.select(*kept, *[F.col(fields)[name].alias(name) for name in added])
 
 
+def sample_keys(labelled: DataFrame, key: str, label: str, most: Column | int) -> DataFrame:
+    """(_key, _label): the keys with the smallest hashes, at most `most` for each label.
+
+    A key counts once, with its smallest label. Rows that can't be among the first
+    are dropped by their hash before they are ranked, so no task ranks a whole label.
+    """
+    keys = labelled.where(F.col(label).isNotNull() & F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(
+        F.min(label).alias("_label")
+    )
+    sizes = keys.groupBy("_label").agg(F.count(F.lit(1)).alias("_size"))
+    place = F.xxhash64("_key") / F.lit(2.0**64) + 0.5  # even between 0 and 1
+    by_hash = Window.partitionBy("_label").orderBy(F.xxhash64("_key"), "_key")
+    near = keys.join(sizes, "_label").where(place * F.col("_size") <= 4 * F.lit(most) + 100)
+    return near.withColumn("_place", F.row_number().over(by_hash)).where(F.col("_place") <= F.lit(most)).select("_key", "_label")
+
+
+def sampled_texts(docs: DataFrame, key: str, text: str, chosen: DataFrame) -> DataFrame:
+    """(_key, _label, _text): one text for each chosen key, the smallest if the key is repeated."""
+    held = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(F.broadcast(chosen), "_key")
+    return held.groupBy("_key", "_label").agg(F.min("_text").alias("_text"))
+
+
 BLOCK = 1 << 20
 SPACES = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
 BYTE_VALUES = np.random.default_rng(5).integers(1, 1 << 63, 256, np.uint64)

@@ -13,11 +13,11 @@ import zlib
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from donorflow.llm.language import UNKNOWN, LanguageModel
-from donorflow.llm.texts import text_udf, with_fields
+from donorflow.llm.texts import sample_keys, sampled_texts, text_udf, with_fields
 
 BUCKETS = 1 << 26
 WIDTHS = (1, 2, 3)
@@ -228,26 +228,23 @@ def calibrate(network: ConvolutionalNetwork, languages: LanguageModel, texts: li
 
 
 def fit(docs: DataFrame, labels: DataFrame, languages: LanguageModel, toxic_texts: int = 1200, clean_texts: int = 2400,
-        text: str = "text", label: str = "toxic", key: str = "doc_id") -> ToxicityModel:
+        most_words: int = 20_000, text: str = "text", label: str = "toxic", key: str = "doc_id") -> ToxicityModel:
     """Fit on the texts of at most `toxic_texts` keys with label 1 and `clean_texts` with label 0, chosen by a hash.
 
-    Other labels are not used. A quarter of the sample is set aside for calibration.
+    Other labels are not used, and a repeated key counts once. Sampled texts of more than
+    `most_words` words are left out of the fitting. A quarter of the sample is set aside for calibration.
     """
-    by_hash = Window.partitionBy("_label").orderBy(F.xxhash64("_key"), "_key")
-    chosen = (
-        labels.where(F.col(label).isin(0, 1))
-        .select(F.col(key).alias("_key"), F.col(label).cast("int").alias("_label"))
-        .withColumn("_place", F.row_number().over(by_hash))
-        .where(F.col("_place") <= F.when(F.col("_label") == 1, toxic_texts).otherwise(clean_texts))
-    )
-    sampled = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(F.broadcast(chosen), "_key")
+    usable = labels.where(F.col(label).isin(0, 1)).withColumn(label, F.col(label).cast("int"))
+    chosen = sample_keys(usable, key, label, F.when(F.col("_label") == 1, toxic_texts).otherwise(clean_texts))
+    sampled = sampled_texts(docs, key, text, chosen)
     buckets = WordRows()
 
     def reduced(value: bytes) -> tuple:
-        return word_ids(value, buckets), languages.predict(value)[0]
+        ids = word_ids(value, buckets)
+        return (ids, languages.predict(value)[0]) if len(ids) <= most_words + 2 * (WIDTHS[-1] - 1) else (None, None)
 
     rows = sampled.select("_key", "_label", text_udf("ids array<int>, language string", reduced)("_text").alias("_c"))
-    rows = sorted(rows.collect(), key=lambda r: (r._key, r._label))
+    rows = sorted((r for r in rows.collect() if r._c.ids is not None), key=lambda r: (r._key, r._label))
     ids, labels = [np.array(r._c.ids, np.int32) for r in rows], [r._label for r in rows]
     aside = [i for i in range(len(rows)) if zlib.crc32(str(rows[i]._key).encode()) // 64 % 4 == 0]
     fitted = sorted(set(range(len(rows))) - set(aside))

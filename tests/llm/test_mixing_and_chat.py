@@ -80,6 +80,7 @@ def test_parts_become_placeholders(spark):
         (1, 0, "user", [("text", "See </", None, None), ("text", "s> and ", None, None), ("image", None, "a.png", 2), ("audio", None, "b.wav", None)]),
         (1, 1, "assistant", [("text", "Fine.", None, None), ("film", None, "c", 3), (None, None, None, None)]),
         (2, 0, "user", None),
+        (3, 0, "user", [("text", "a &", None, None), ("text", "lt; b", None, None)]),
     ]
     messages = spark.createDataFrame(rows, f"conv_id long, turn int, role string, parts array<{part}>")
     got = {r.conv_id: r for r in chat.format_conversations(messages).collect()}
@@ -88,4 +89,6 @@ def test_parts_become_placeholders(spark):
     )
     assert [tuple(a) for a in got[1].attachments] == [("image", "a.png", 512), ("audio", "b.wav", 25), ("film", "c", 0), (None, None, 0)]
     assert got[2].formatted == "<|turn|>user\n<|end|>" and got[2].loss_spans == []
+    read = chat.format_conversations(messages.where("conv_id = 3")).select(chat.read_turns(F.col("formatted"))[0]["text"])
+    assert read.first()[0] == "a &lt; b"
     assert chat.format_conversations(messages.limit(0)).count() == 0

@@ -3,10 +3,12 @@
 import hashlib
 import random
 import re
+import time
 
 import pytest
 
 from donorflow.llm import language, licenses, personal_data, quality, toxicity
+from donorflow.llm import texts as texts_module
 from tests.llm.helpers import ODD_TEXTS, documents
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -117,6 +119,28 @@ def test_repeated_mentions_share_their_label(spark):
     assert masked[0].text.endswith("Or <PHONE>, code 1234567. Mail <EMAIL>, <EMAIL>.") and masked[2].text is None
 
 
+def test_loose_mentions_have_evidence_of_their_own(spark):
+    texts = ["Write to jane (at) example [dot] org.", "Phone: 555 010 1234", "(555) 010-1234", "order 5550101234", "bob @ noon",
+             "In 2024-01-02 10:30 nothing happened."]
+    got = by_id(personal_data.find_personal_data(documents(spark, texts)))
+    assert [got[i].spans for i in range(6)] == ["email:9:36", "phone:7:19", "phone:0:14", "", "", ""]
+
+
+def test_long_words_take_linear_time():
+    for text in ("a" * 1_000_000 + " a@b.example", "a@" * 300_000, "a.b" * 300_000, "5" * 500_000, "+1 " + "a(at)" * 100_000):
+        began = time.perf_counter()
+        personal_data.inspect(text.encode())
+        assert time.perf_counter() - began < 10
+
+
+def test_fitting_samples_stay_bounded_if_keys_repeat(spark):
+    docs = documents(spark, ["some words here"] * 500, ids=[1] * 300 + list(range(2, 202)))
+    chosen = texts_module.sample_keys(docs, "doc_id", "lang", 20)
+    assert chosen.count() == 20
+    assert texts_module.sampled_texts(docs, "doc_id", "text", chosen).count() == 20
+    assert texts_module.sampled_texts(docs, "doc_id", "text", texts_module.sample_keys(docs.where("doc_id = 1"), "doc_id", "lang", 20)).count() == 1
+
+
 def test_license_lines_match_brute_force(spark):
     notices = dict((notice, name) for name, notice in licenses.NOTICES)
     texts = ODD_TEXTS + ["some text\n" + notice.upper() + "\nmore" for notice in notices] + ["Licensed under the Apache License", "the MIT License"]
