@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from donorflow.functions import exact_sum
 from donorflow.operators import contacts, giving, quality, refunds, reports, summaries, tags
 from donorflow.plans.core import _tables, canonical_tags, constituent_tags, paid_donations
 from donorflow.session import stored
@@ -405,11 +404,11 @@ def households_by_email(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def household_giving(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, lifetime paid giving and latest gift of every household."""
+    from donorflow.operators.households import household_totals
+
     members = households_by_email(spark, data_dir)
     sizes = members.select("household_id", "size").distinct()
-    lines = paid_donations(spark, data_dir).join(members.select("patron_id", "household_id"), "patron_id")
-    latest = F.max_by(F.struct("patron_id", "gift_date", "amount"), giving.latest_line_order())
-    given = lines.groupBy("household_id").agg(exact_sum(F.col("amount")).alias("lifetime"), latest.alias("latest"))
+    given = household_totals(members, paid_donations(spark, data_dir))
     return sizes.join(given, "household_id", "left").select(
         "household_id", "size", "lifetime", F.col("latest.patron_id").alias("latest_patron_id"),
         F.col("latest.gift_date").alias("latest_gift_date"), F.col("latest.amount").alias("latest_amount"),

@@ -2,12 +2,12 @@
 
 import pytest
 
-from donorflow.plans import core, reports
+from donorflow.plans import core, followup, reports
 from tests.helpers import diff, duckdb_rows, rows_of
 
 QUERIES_WITH_SQL = {
     name: (getattr(mod, name), getattr(mod, f"{name.upper()}_SQL"))
-    for mod in (core, reports)
+    for mod in (core, followup, reports)
     for name in dir(mod)
     if hasattr(mod, f"{name.upper()}_SQL") and getattr(getattr(mod, name), "__module__", "") == mod.__name__
 }
