@@ -2,13 +2,14 @@
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 from pyspark.sql import functions as F
 
 from donorflow.operators import giving, reports
 from donorflow.sources import tables as src
-from donorflow.streaming import gifts
+from donorflow.streaming import bursts, gifts
 
 D_SCHEMA = ", ".join(f"{c} {t}" for c, t in src.DONATION_COLUMNS)
 
@@ -161,3 +162,40 @@ def test_lateness_counts_fractions_of_a_second(spark):
     rows = [_line(i, 1, "$1.00", "2020-12-31", "Paid", late - dt.timedelta(microseconds=i * 500000)) for i in range(3)]
     found = gifts.late_lines(src.type_donations(spark.createDataFrame(rows, D_SCHEMA)))
     assert [(r.row_seq, r.days_late) for r in found.collect()] == [(0, 30)]
+
+
+def test_bursts_are_the_same_however_lines_arrive(spark):
+    rng = random.Random(9)
+    hour = dt.timedelta(hours=1)
+    rows, moment = [], dt.datetime(2021, 3, 1, 22, 0)
+    for seq in range(240):
+        moment += rng.choice([dt.timedelta(0), hour / 3, hour, hour + dt.timedelta(microseconds=1), 5 * hour])
+        rows.append(_line(seq, rng.choice([1, 1, 2, None]), rng.choice(["$2.50", None]), "2021-03-01", "Pledged", moment))
+    rows += [_line(1000 + i, 3, "$1.00", None, "Paid", moment + i * hour) for i in range(60)]  # one burst over several days
+    want, last = [], {}
+    for seq, patron, amount, *_, received in sorted(rows, key=lambda r: r[-1]):
+        if patron is None:
+            continue
+        if patron not in last or received - last[patron][2] > hour:
+            last[patron] = [patron, received, received, 0, 0]
+            want.append(last[patron])
+        last[patron][2] = received
+        last[patron][3] += 1
+        last[patron][4] += float(amount[1:]) if amount else 0
+    want = sorted(tuple(burst) for burst in want if burst[3] > 1)
+    work = tempfile.mkdtemp(prefix="bursts-")
+    rng.shuffle(rows)
+    for part in (rows[:100], rows[90:200], rows[200:]):  # some lines come twice
+        _land(spark, f"{work}/landing", part)
+        found = bursts.donation_bursts(spark, f"{work}/landing", f"{work}/bursts", f"{work}/ckpt")
+    assert sorted((*r[:4], float(r.total)) for r in found.collect()) == want and len(want) > 10
+
+
+def test_summaries_keep_two_versions_of_a_bucket_at_most(spark):
+    t0, work = dt.datetime(2021, 1, 1), tempfile.mkdtemp(prefix="versions-")
+    for day in range(6):
+        _land(spark, f"{work}/landing", [_line(day, 1, "$1.00", "2021-01-01", "Paid", t0 + dt.timedelta(day))])
+    donors = gifts.upsert_donor_summary(spark, f"{work}/landing", f"{work}/donors", f"{work}/ckpt")
+    assert [(r.patron_id, r.paid_lines) for r in donors.collect()] == [(1, 6)]
+    held = [folder for folder, _, _ in os.walk(f"{work}/donors/summary") if "bucket=" in folder]
+    assert len(held) <= 2
