@@ -33,7 +33,7 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 AT_SIGN = re.compile(r" ?(@|[(\[]at[)\]]) ?", re.I)
 LOOSE_LOCAL = re.compile(r"[\w.%+-]+\Z")
 LOOSE_DOMAIN = re.compile(r"[\w-]++(?:(?:\.| ?[(\[]dot[)\]] ?)[\w-]++)+", re.I)
-LOOSE_NUMBER = re.compile(r"\(?[0-9](?:[ ()./-]{0,2}[0-9]){6,18}")
+LOOSE_NUMBER = re.compile(r"[0-9](?:[ ()./-]{0,2}[0-9]){6,18}")
 AREA_CODE = re.compile(r"\([0-9]{2,5}\) ?[0-9]")
 NAMED_NUMBER = re.compile(r"(?:tel|phone|mobile|fax|call|whatsapp)[a-z]{0,5}[ .:#]{1,3}\Z", re.I)
 
@@ -60,7 +60,9 @@ def passes_luhn(digits: str) -> bool:
 
 def loose_emails(text: str) -> Iterator[tuple[int, int]]:
     """Addresses in any spelling, such as "jane (at) example (dot) org", found from their signs."""
-    free = 0
+    free, lowered = 0, text.lower()
+    if not any(sign in lowered for sign in ("@", "at)", "at]")):
+        return
     for sign in AT_SIGN.finditer(text):
         if sign.start() < free:
             continue
@@ -72,6 +74,13 @@ def loose_emails(text: str) -> Iterator[tuple[int, int]]:
             yield left + local.start(), free
 
 
+def loose_numbers(text: str) -> Iterator[tuple[int, int]]:
+    """Numbers of 7 to 19 digits in any layout, with the bracket before them."""
+    for m in LOOSE_NUMBER.finditer(text):
+        bracket = m.start() > 0 and text[m.start() - 1] == "("
+        yield m.start() - bracket, m.end()
+
+
 def digits_of(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
@@ -151,7 +160,7 @@ def added_spans(text: str, base: list[Span]) -> list[Span]:
     starts, reach = [s for s, _ in taken], list(accumulate((e for _, e in taken), max))
     mentions = [(start, end, kind, True) for kind, start, end in base]
     loose = [(*span, "email") for span in loose_emails(text)]
-    loose += [(*m.span(), "number") for m in LOOSE_NUMBER.finditer(text)]
+    loose += [(*span, "number") for span in loose_numbers(text)]
     for start, end, kind in loose:
         before = bisect_left(starts, end) - 1
         if before < 0 or reach[before] <= start:
@@ -178,6 +187,8 @@ def added_spans(text: str, base: list[Span]) -> list[Span]:
             edges.append((i - 1, i))
             strength.append(NEIGHBOURS)
         last[key] = last[alike] = i
+    if not (unary[:, 1:] > 0).any():
+        return []  # links only make labels agree, and nothing speaks for personal data
     labels = label_marginals(unary, np.array(edges, np.int64).reshape(-1, 2), np.array(strength))
     return [
         (KINDS[label - 1], start, end)
