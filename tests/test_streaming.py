@@ -199,3 +199,19 @@ def test_summaries_keep_two_versions_of_a_bucket_at_most(spark):
     assert [(r.patron_id, r.paid_lines) for r in donors.collect()] == [(1, 6)]
     held = [folder for folder, _, _ in os.walk(f"{work}/donors/summary") if "bucket=" in folder]
     assert len(held) <= 2
+
+
+def test_summary_files_do_not_grow_with_the_tasks(spark):
+    """A version has a file for each bucket, not one for each bucket and task."""
+    work, before = tempfile.mkdtemp(prefix="files-"), spark.conf.get("spark.sql.shuffle.partitions")
+    t0 = dt.datetime(2021, 1, 1)
+    _land(spark, f"{work}/landing", [_line(i, i, "$1.00", "2021-01-01", "Paid", t0) for i in range(2000)])
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert gifts.upsert_donor_summary(spark, f"{work}/landing", f"{work}/donors", f"{work}/ckpt").count() == 2000
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = [name for _, _, names in os.walk(f"{work}/donors/summary") for name in names if name.endswith(".parquet")]
+    assert len(files) <= 64
