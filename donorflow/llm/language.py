@@ -1,25 +1,30 @@
 """Language identification: averaged hashed subword embeddings under a linear softmax.
 
-The model is fitted in numpy on a bounded sample of labelled texts. Tasks
-reduce each sampled text to counts of hashed character n-grams, so the
-fitting process receives at most `texts_per_language` small vectors for each
-language, however long the texts are.
+The model is fitted on every labelled text. Each task reduces its texts to counts of
+hashed character n-grams and fits embeddings and softmax layer to them. Their product
+is linear in the counts, so the average of all tasks' products is one model that has
+learned from all texts. It has a fixed size, however many and however long the texts are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from donorflow.llm.texts import sample_keys, sampled_texts, text_udf, with_fields
+from donorflow.llm.texts import chunks, in_parts, text_udf, with_fields
+from donorflow.session import checkpointed
 
 BUCKETS = 1 << 14
 ORDERS = (2, 3, 4)
 BLOCK = 1 << 18  # code points hashed at once
 UNKNOWN = "und"
+SHARPNESS = tuple(2.0**k for k in range(-4, 5))
 
 
 @cache
@@ -45,13 +50,14 @@ def subword_counts(text: bytes) -> np.ndarray:
         letters = letters[~(spaces & np.roll(spaces, 1))] if spaces.any() else letters
         if len(letters) < 2:
             continue
-        hashed = letters
+        hashed, found = letters, []
         for order in range(2, ORDERS[-1] + 1):
             if len(letters) < order:
                 break
             hashed = hashed[:-1] * np.uint32(0x01000193) + letters[order - 1 :]
             mixed = (hashed ^ (hashed >> np.uint32(15))) * np.uint32(0x9E3779B1)
-            counts += np.bincount(mixed >> np.uint32(18), minlength=BUCKETS)
+            found.append(mixed >> np.uint32(18))
+        counts += np.bincount(np.concatenate(found), minlength=BUCKETS)
     return counts
 
 
@@ -66,7 +72,7 @@ class LanguageModel:
     reject_below: float = 0.0
 
     def logits(self, counts: np.ndarray) -> np.ndarray:
-        return (counts / max(1, counts.sum())) @ self.weights + self.bias
+        return (counts / max(1, counts.sum())).astype(self.weights.dtype) @ self.weights + self.bias
 
     def predict(self, text: bytes) -> tuple[str, float, bool]:
         """(language, calibrated probability, accepted); (und, 0, False) for a text without letters."""
@@ -83,67 +89,103 @@ def softmax(values: np.ndarray) -> np.ndarray:
     return raised / raised.sum(axis=-1, keepdims=True)
 
 
-def train(counts: list[tuple[np.ndarray, np.ndarray]], labels: list[str], dimension: int = 16, epochs: int = 5,
-          rate: float = 0.3, accuracy: float = 0.99, seed: int = 7) -> LanguageModel:
-    """Fit by stochastic gradient descent on (n-gram, count) pairs of each text.
-
-    Every fifth text is set aside. On those texts the sharpness of the
-    probabilities is calibrated, and the rejection threshold is the lowest one
-    at which accepted predictions reach `accuracy`.
-    """
-    languages = tuple(sorted(set(labels)))
-    if not languages:
-        return LanguageModel((), np.zeros((BUCKETS, 0)), np.zeros(0))
+def train(counts: list[tuple[np.ndarray, np.ndarray]], target: list[int], languages: int, dimension: int = 16, epochs: int = 5,
+          rate: float = 0.3, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and bias, fitted by stochastic gradient descent on (n-gram, count) pairs of each text."""
     rng = np.random.default_rng(seed)
-    embeddings = rng.normal(0, 0.1, (BUCKETS, dimension))
-    layer = rng.normal(0, 0.1, (dimension, len(languages)))
-    bias = np.zeros(len(languages))
-    target = [languages.index(x) for x in labels]
-    order = rng.permutation(len(labels))
-    aside = order[::5] if len(order) >= 25 else order[:0]
-    fitted = np.setdiff1d(order, aside)
-    shares = [(grams, (n / n.sum())[:, None]) for grams, n in counts]
+    embeddings = rng.normal(0, 0.1, (BUCKETS, dimension)).astype(np.float32)
+    layer = rng.normal(0, 0.1, (dimension, languages)).astype(np.float32)
+    bias = np.zeros(languages, np.float32)
     for epoch in range(epochs):
-        step = rate * (1 - epoch / epochs)
-        for i in rng.permutation(fitted):
-            grams, share = shares[i]
-            hidden = (embeddings[grams] * share).sum(0)
+        step, still_learning = np.float32(rate * (1 - epoch / epochs)), False
+        for i in rng.permutation(len(target)):
+            grams, n = counts[i]
+            share = (n / n.sum()).astype(np.float32)
+            hidden = share @ embeddings[grams]
             error = softmax(hidden @ layer + bias)
             error[target[i]] -= 1
+            if error[target[i]] > -0.02:
+                continue
+            still_learning = True
             back = layer @ error
             layer -= step * np.outer(hidden, error)
-            bias -= step * 0.1 * error
+            bias -= step * np.float32(0.1) * error
             # Common n-grams move most; the factor keeps steps independent of the text's length.
-            embeddings[grams] -= step * np.minimum(1, share * 50) * back
-    weights = embeddings @ layer
-    checked = aside if len(aside) else fitted
-    scores = np.array([(weights[counts[i][0]] * shares[i][1]).sum(0) + bias for i in checked])
-    truth = np.array([target[i] for i in checked])
-
-    def loss(sharpness: float) -> float:
-        return -np.log(softmax(scores * sharpness)[np.arange(len(truth)), truth] + 1e-12).mean()
-
-    sharpness = min((2.0**k for k in range(-4, 5)), key=loss)
-    chances = softmax(scores * sharpness)
-    best = np.sort(chances.max(1))
-    right = (chances.argmax(1) == truth)[chances.max(1).argsort()]
-    reached = np.cumsum(right[::-1])[::-1] / np.arange(len(right), 0, -1) >= accuracy
-    reject_below = float(best[reached.argmax()]) if reached.any() and not reached[0] else 0.0
-    return LanguageModel(languages, weights.astype(np.float32), bias, sharpness, reject_below)
-
-
-def fit(labelled: DataFrame, texts_per_language: int = 300, text: str = "text", language: str = "lang",
-        key: str = "doc_id") -> LanguageModel:
-    """Fit on at most `texts_per_language` whole texts of each language, chosen by a hash of the key.
-
-    Rows with a null key or language are not used, nor sampled texts without letters.
-    A repeated key counts once.
+            embeddings[grams] -= np.outer(step * np.minimum(1, share * 50), back)
+        if not still_learning:
+            break
+    return embeddings @ layer, bias
+
+
+def fit(labelled: DataFrame, accuracy: float = 0.99, text: str = "text", language: str = "lang", key: str = "doc_id") -> LanguageModel:
+    """Fit on every whole text with a language.
+
+    Rows with a null key or language are not used, nor texts without letters. A fifth of the
+    texts, chosen by a hash of the key, is set aside. On those texts the sharpness of the
+    probabilities is calibrated, and the rejection threshold is the lowest one at which accepted
+    predictions reach `accuracy`, to a thousandth.
     """
-    sampled = sampled_texts(labelled, key, text, sample_keys(labelled, key, language, texts_per_language))
-    rows = sampled.select("_key", "_label", text_udf("grams array<int>, counts array<int>", gram_counts)("_text").alias("_c"))
-    found = sorted((r for r in rows.collect() if r._c.grams), key=lambda r: (r._key, r._label))
-    pairs = [(np.array(r._c.grams), np.array(r._c.counts, float)) for r in found]
-    return train(pairs, [r._label for r in found])
+    usable = labelled.where(F.col(key).isNotNull() & F.col(language).isNotNull()).select(
+        (F.pmod(F.xxhash64(key), F.lit(5)) == 0).alias("_aside"), F.col(text).alias("_text"), F.col(language).alias("_label")
+    )
+    sizes = usable.groupBy("_label").agg(F.count(F.lit(1)).alias("n"), F.count_if("_aside").alias("aside")).collect()  # one row for each language
+    languages, total, aside = tuple(sorted(r._label for r in sizes)), sum(r.n for r in sizes), sum(r.aside for r in sizes)
+    if not languages:
+        return LanguageModel((), np.zeros((BUCKETS, 0)), np.zeros(0))
+    if total < 25:  # too few to set any aside
+        fitted = checked = usable
+    else:
+        fitted, checked = usable.where("not _aside"), usable.where("_aside")
+
+    def fit_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts, labels in chunks(batches):
+            counts = [gram_counts(value) for value in texts]
+            known = [i for i, (grams, _) in enumerate(counts) if len(grams)]
+            if known:
+                weights, bias = train([counts[i] for i in known], [languages.index(labels[i]) for i in known], len(languages))
+                values = pa.array((np.vstack([weights, bias]) * len(known)).astype(float).tolist(), pa.list_(pa.float64()))
+                places, n = np.arange(BUCKETS + 1, dtype=np.int32), np.full(BUCKETS + 1, len(known))
+                yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(n), values], ["place", "n", "values"])
+
+    parts = in_parts(fitted.select("_text", "_label"), total).mapInArrow(fit_part, "place int, n long, values array<double>")
+    means = [(F.sum(F.col("values")[i]) / F.sum("n")).alias(f"_{i}") for i in range(len(languages))]
+    found = parts.groupBy("place").agg(*means).toArrow().sort_by("place")  # one row for each bucket, and the bias
+    if not len(found):
+        return LanguageModel((), np.zeros((BUCKETS, 0)), np.zeros(0))
+    averaged = np.column_stack([found[f"_{i}"].to_numpy() for i in range(len(languages))])
+    return calibrated(LanguageModel(languages, averaged[:-1].astype(np.float32), averaged[-1]), checked, accuracy)
+
+
+def calibrated(model: LanguageModel, checked: DataFrame, accuracy: float) -> LanguageModel:
+    """Choose sharpness and rejection threshold on (_text, _label) rows."""
+    shared = checked.sparkSession.sparkContext.broadcast(model)
+
+    def tried(value: bytes) -> tuple:
+        counts = subword_counts(value)
+        if not counts.any():
+            return None, None
+        chances = [softmax(shared.value.logits(counts) * sharpness) for sharpness in SHARPNESS]
+        return int(chances[0].argmax()), np.array(chances).ravel()
+
+    each = text_udf("best int, chances array<double>", tried)("_text")
+    truth = F.array_position(F.array(*map(F.lit, model.languages)), F.col("_label")).cast("int") - 1
+    n = len(model.languages)
+    scored = checkpointed(checked.select(truth.alias("truth"), each.alias("_c")).select(
+        (F.col("truth") == F.col("_c.best")).alias("right"),
+        *[F.get("_c.chances", F.col("_c.best") + k * n).alias(f"chance_{k}") for k in range(len(SHARPNESS))],
+        *[(-F.log(F.get("_c.chances", F.col("truth") + k * n) + 1e-12)).alias(f"loss_{k}") for k in range(len(SHARPNESS))],
+    ))
+    scored = scored.where("chance_0 is not null")  # texts with letters
+    losses = scored.agg(*[F.avg(f"loss_{k}") for k in range(len(SHARPNESS))]).first()
+    if losses[0] is None:
+        return model
+    k = int(np.argmin(losses))
+    steps = scored.groupBy(F.floor(F.col(f"chance_{k}") * 1000).alias("step")).agg(F.count(F.lit(1)).alias("n"), F.count_if("right").alias("right"))
+    ranked = sorted(steps.collect(), key=lambda r: r.step)  # at most a thousand
+    right, every = (np.cumsum([r[name] for r in reversed(ranked)])[::-1] for name in ("right", "n"))
+    reached = right / every >= accuracy
+    reject_below = ranked[int(reached.argmax())].step / 1000 if reached.any() and not reached[0] else 0.0
+    return LanguageModel(model.languages, model.weights, model.bias, SHARPNESS[k], reject_below)
 
 
 def gram_counts(text: bytes) -> tuple[np.ndarray, np.ndarray]:

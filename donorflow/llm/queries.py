@@ -96,8 +96,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned without the labels of fold 1 of 3."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     held_out = fold(3) == 1
-    languages = language.fit(docs.where(~held_out))
-    model = toxicity.fit(docs, table(spark, data_dir, "labels").where(~held_out), languages)
+    learned = docs.where(~held_out)
+    languages = language.fit(learned)
+    model = toxicity.fit(learned, table(spark, data_dir, "labels").where(~held_out), languages)
     return toxicity.score_toxicity(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
 
 

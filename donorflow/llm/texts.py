@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +52,28 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     return held.select(*kept, *[F.col(fields)[name].alias(name) for name in added])
 
 
+#: Texts that a model is fitted to at once; with fewer, a part of the texts would teach too little.
+FITTED_AT_ONCE = 4000
+
+
+def in_parts(df: DataFrame, rows: int) -> DataFrame:
+    """The rows in partitions of about FITTED_AT_ONCE rows or more."""
+    return df.coalesce(max(1, rows // FITTED_AT_ONCE))
+
+
+def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], list]]:
+    """(texts, labels) of FITTED_AT_ONCE rows each, from batches with the columns _text and _label; a null text is b""."""
+    texts, labels = [], []
+    for batch in batches:
+        texts += [text or b"" for text in batch["_text"].cast(pa.large_binary()).to_pylist()]
+        labels += batch["_label"].to_pylist()
+        if len(labels) >= FITTED_AT_ONCE:
+            yield texts, labels
+            texts, labels = [], []
+    if labels:
+        yield texts, labels
+
+
 def sample_keys(labelled: DataFrame, key: str, label: str, most: Column | int) -> DataFrame:
     """(_key, _label): the keys with the smallest hashes, at most `most` for each label.
 

@@ -182,3 +182,23 @@ def test_license_notices_are_found_anywhere_in_a_text(spark):
         0: [(0, "MIT")], 1: [(1, "GPL-3.0")], 2: [(0, "CC-BY-NC-4.0"), (0, "MIT")], 3: [(2, "MIT")], 4: [(0, "BSD-3-Clause")],
         5: [(0, "BSD-2-Clause")], 6: [(0, "MIT"), (1, "MIT"), (2, "MIT")], 7: [(0, "AGPL-3.0")],
     }
+
+
+def test_classifiers_learn_from_every_text(spark):
+    """Each rare word is in a few texts only, so a model that skips texts would miss some of them."""
+    rng = random.Random(12)
+    common = ["ba", "lo", "mi", "ku", "re", "so"]
+    insults = ["".join(rng.choice("bcdfgklmnprstvz") + rng.choice("aeiou") for _ in range(4)) for _ in range(120)]  # made up for the test
+    texts, labels = [], []
+    for i in range(9000):
+        words = sentences(rng, common, 12).split()
+        if i % 4 == 0:
+            words[rng.randrange(len(words))] = insults[i // 4 % len(insults)]
+        texts.append(" ".join(words))
+        labels.append((i, int(i % 4 == 0)))
+    docs, labelled = documents(spark, texts), spark.createDataFrame(labels, "doc_id long, toxic int")
+    model = toxicity.fit(docs, labelled, language.fit(docs))
+    known = {int(bucket) for bucket in model.network.buckets}
+    assert {int(toxicity.word_ids(word.encode(), toxicity.WordRows())[2]) for word in insults} <= known
+    got = by_id(toxicity.score_toxicity(documents(spark, [f"ba lo mi {word} ku re" for word in insults] + ["ba lo mi so ku re"]), model))
+    assert sum(got[i].predicted for i in range(len(insults))) >= 0.95 * len(insults) and not got[len(insults)].predicted
