@@ -7,6 +7,8 @@ by Spark and never collected by the caller.
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -476,7 +478,8 @@ def giving_subtotals(paid: DataFrame) -> DataFrame:
 
     by_campaign, by_method and by_year tell whether a row is grouped by the column, so a
     missing value is told apart from a subtotal. All choices come from one
-    table that holds a row for each donor and finest group.
+    table that holds a row for each donor and finest group. It is dealt out by donor, so
+    that each task finds its donors' groups of all choices by itself, and only sums leave it.
     """
     ways = {"campaign": "by_campaign", "payment_method": "by_method", "year": "by_year"}
     finest = (
@@ -484,9 +487,13 @@ def giving_subtotals(paid: DataFrame) -> DataFrame:
         .groupBy(*ways, "patron_id")
         .agg(F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("total"))
     )
-    return finest.cube(*ways).agg(
-        *[(F.grouping(column) == 0).alias(flag) for column, flag in ways.items()],
+    choices = F.array(*[F.struct(*[F.lit(by).alias(flag) for by, flag in zip(chosen, ways.values())]) for chosen in product([True, False], repeat=3)])
+    groups = finest.repartition("patron_id").select(*ways, "patron_id", "lines", "total", F.inline(choices)).select(
+        *ways.values(), *[F.when(F.col(flag), F.col(column)).alias(column) for column, flag in ways.items()], "patron_id", "lines", "total"
+    )
+    keys = [*ways.values(), *ways]
+    return groups.groupBy(*keys, "patron_id").agg(F.sum("lines").alias("lines"), F.sum("total").alias("total")).groupBy(*keys).agg(
         F.sum("lines").alias("lines"),
         F.coalesce(F.sum("total"), F.lit(0)).cast("decimal(28,2)").alias("total"),
-        F.count_distinct("patron_id").alias("donors"),
-    ).select(*ways.values(), *ways, "lines", "total", "donors")
+        F.count("patron_id").alias("donors"),
+    )
