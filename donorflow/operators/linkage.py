@@ -99,9 +99,12 @@ def recognise(entries: DataFrame, constituents: DataFrame, key: str = "row_seq")
     listed = traits(entries, F.col(key).alias("entry_key"))
     known = traits(constituents.where(F.col("patron_id").isNotNull()), "patron_id").distinct()
     wanted = listed.select("entry_key", F.struct(*TRAITS).alias("entry"), F.explode(keys()).alias("key"))
-    held = known.select("patron_id", F.struct(*TRAITS).alias("record"), F.explode(keys()).alias("key")).join(wanted.select("key").distinct(), "key", "left_semi")
+    # Keys are compared without their records, which would be moved once for each key; only records with a rare, wanted key are fetched.
+    held = known.select("patron_id", F.explode(keys()).alias("key")).join(wanted.select("key").distinct(), "key", "left_semi")
     few = held.groupBy("key").agg(F.count(F.lit(1)).alias("sharing")).where(F.col("sharing") <= MOST_SHARING)
-    pairs = wanted.join(held.join(few, "key", "left_semi"), "key").select("entry_key", "patron_id", *map(outcome, TRAITS)).distinct()
+    shared = held.join(few, "key", "left_semi").distinct()
+    records = known.select("patron_id", F.struct(*TRAITS).alias("record"), keys().alias("keys")).join(shared, "patron_id").where(F.array_contains("keys", F.col("key")))
+    pairs = wanted.join(records, "key").select("entry_key", "patron_id", *map(outcome, TRAITS)).distinct()
     pairs = stored(pairs, "pairs")
 
     counts = [(tuple(row[:-1]), row[-1]) for row in pairs.groupBy(*TRAITS).count().collect()]  # at most 5 outcomes for each trait
