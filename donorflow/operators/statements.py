@@ -9,21 +9,28 @@ from donorflow.functions import exact_sum
 from donorflow.functions.money import TOTAL_TYPE
 from donorflow.operators.sequences import running_sums
 
+PARTS = 8  # one patron's lines are judged in so many parts
+
 
 def judge_lines(paid_distinct: DataFrame, constituents: DataFrame) -> DataFrame:
     """Add year and reason to every distinct paid line.
 
     reason is null for a line that belongs on a statement. Any other line has the first
     that fits: its patron is unknown, its gift date is, or its amount is not above zero.
-    Adaptive execution splits the join where one patron, or none, has many lines.
+    Every known patron meets its lines in PARTS parts, so that one with very many lines, or the lines
+    without a patron, are not the work of one task, whatever is done with the lines next. The hint keeps
+    the patrons, whose number the size of their files doesn't tell, out of every task's memory.
     """
-    known = constituents.where(F.col("patron_id").isNotNull()).select("patron_id", F.lit(True).alias("_known")).distinct()
+    parts = F.explode(F.array(*map(F.lit, range(PARTS)))).alias("_part")
+    known = constituents.where(F.col("patron_id").isNotNull()).select("patron_id", parts).distinct()
     reason = (
         F.when(F.col("_known").isNull(), "unknown_patron")
         .when(F.col("gift_date").isNull(), "undated")
         .when(~F.coalesce(F.col("amount") > 0, F.lit(False)), "faulty_amount")
     )
-    joined = paid_distinct.join(known, "patron_id", "left")
+    joined = paid_distinct.withColumn("_part", F.pmod(F.hash("row_seq"), F.lit(PARTS))).join(
+        known.withColumn("_known", F.lit(True)).hint("merge"), ["patron_id", "_part"], "left"
+    )
     return joined.select(
         "row_seq", "patron_id", F.year("gift_date").alias("year"), "gift_date", "amount", "payment_method", "campaign",
         reason.alias("reason"),

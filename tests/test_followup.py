@@ -43,6 +43,27 @@ def test_corrections_lead_from_the_old_statements_to_the_new(spark, data_root):
         assert r.action == ("issue" if key not in old else "withdraw" if key not in new else "replace")
 
 
+def test_lines_of_one_patron_are_judged_in_several_tasks(spark):
+    lines = spark.range(4000).select(
+        F.col("id").alias("row_seq"), F.when(F.col("id") % 2 == 0, 100).cast("long").alias("patron_id"), F.lit(date(2020, 5, 1)).alias("gift_date"),
+        F.lit(5).cast("decimal(18,2)").alias("amount"), F.lit("Card").alias("payment_method"), F.lit("Fund").alias("campaign"),
+    )
+    patrons = spark.createDataFrame([(100,), (100,), (101,), (None,)], "patron_id long")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        judged = followup.statements.judge_lines(lines, patrons)
+        tasks = judged.groupBy("patron_id", "reason", F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    for patron, reason in ((100, None), (None, "unknown_patron")):
+        own = [r["count"] for r in tasks if (r.patron_id, r.reason) == (patron, reason)]
+        assert sum(own) == 2000 and max(own) < 1500
+
+
 def test_joint_giving_matches_brute_force(spark):
     rng = random.Random(8)
     members = [(p, p % 7, 1 if p % 7 == 6 else 5) for p in range(34)]
