@@ -215,3 +215,15 @@ def test_summary_files_do_not_grow_with_the_tasks(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     files = [name for _, _, names in os.walk(f"{work}/donors/summary") for name in names if name.endswith(".parquet")]
     assert len(files) <= 64
+
+
+def test_lines_delivered_again_are_found_by_their_number_alone(spark):
+    # Made up: line 2 comes twice, line 3 was written before, line 4 both; two lines have no number.
+    batch = spark.createDataFrame([(n, f"gift {n}") for n in (1, 2, 2, 3, 4, 4, None, None)], "row_seq bigint, campaign string")
+    written = spark.createDataFrame([(3, "x"), (4, "x"), (9, "x")], "row_seq bigint, campaign string")
+    found = gifts.each_line_once(batch, written)
+    rows = sorted(found.collect(), key=lambda row: (row.row_seq is None, row.row_seq))
+    assert [tuple(row) for row in rows] == [(1, "gift 1"), (2, "gift 2"), (None, "gift None")]
+    # Only lines that come more than once are dealt out as a whole.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression" not in plan
