@@ -38,8 +38,8 @@ def joint_giving(members: DataFrame, paid_distinct: DataFrame, episodes: DataFra
 
     A joint line lies within a giving episode of another member. A member's own episodes
     never overlap, and each of its gifts lies in one of them. So a gift is joint where at
-    least two episodes of the household are open on its day. Open episodes are counted
-    once for each household and day; no two members are ever paired, however large the household.
+    least two episodes of the household are open on its day. Gifts and the starts and ends of
+    episodes are put in order together, once; no two members are ever paired, however large the household.
     """
     several = members.where(F.col("size") > 1).select("patron_id", "household_id")
     days = (
@@ -47,19 +47,17 @@ def joint_giving(members: DataFrame, paid_distinct: DataFrame, episodes: DataFra
         .groupBy("patron_id", F.col("gift_date").alias("day"))
         .agg(F.count(F.lit(1)).alias("lines"))
         .join(several, "patron_id")
+        .select("household_id", "day", "patron_id", "lines", F.lit(0).alias("change"))
     )
     changes = F.array(
         F.struct(F.col("first_gift").alias("day"), F.lit(1).alias("change")),
         F.struct(F.date_add("last_gift", 1).alias("day"), F.lit(-1).alias("change")),
     )
     changed = episodes.join(several, "patron_id").select("household_id", F.inline(changes))
-    until = Window.partitionBy("household_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    still = days.select("household_id", "day", F.lit(0).alias("change"))
-    open_episodes = (
-        changed.unionByName(still).groupBy("household_id", "day").agg(F.sum("change").alias("change"))
-        .select("household_id", "day", F.sum("change").over(until).alias("open"))
-    )
-    return days.join(open_episodes, ["household_id", "day"]).groupBy("household_id", "patron_id").agg(
+    # All changes of a day count on that day.
+    until = Window.partitionBy("household_id").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = days.unionByName(changed, allowMissingColumns=True).withColumn("open", F.sum("change").over(until))
+    return placed.where(F.col("patron_id").isNotNull()).groupBy("household_id", "patron_id").agg(
         F.sum("lines").alias("lines"), F.sum(F.when(F.col("open") > 1, F.col("lines")).otherwise(0)).alias("joint_lines")
     )
 

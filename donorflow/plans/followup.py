@@ -72,7 +72,9 @@ def statement_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def household_joint_giving(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each household member's gifts fall into a giving episode of another member."""
     members = stored(households_by_email(spark, data_dir), "households")
-    lines = reports.distinct_lines(giving.paid(read_donor_tables(spark, data_dir).donations, DEFAULT_RULES))
+    paid = giving.paid(read_donor_tables(spark, data_dir).donations, DEFAULT_RULES)
+    # Most patrons live alone; their gifts are left out before gifts are compared and put in order.
+    lines = reports.distinct_lines(paid.join(members.where("size > 1"), "patron_id", "left_semi"))
     return households.joint_giving(members, lines, reports.giving_episodes(lines))
 
 

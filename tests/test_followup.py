@@ -82,6 +82,14 @@ def test_joint_giving_matches_brute_force(spark):
     assert got == want and any(0 < joint < n for _, n, joint in want.values())
 
 
+def test_gifts_and_episodes_of_a_household_are_put_in_order_together(spark):
+    members = spark.createDataFrame([(1, 1, 2), (2, 1, 2)], "patron_id long, household_id long, size long")
+    lines = spark.createDataFrame([], "row_seq long, patron_id long, gift_date date, amount decimal(18,2)")
+    found = households.joint_giving(members, lines, reports.giving_episodes(lines))
+    # Only the household of each gift and of each episode is looked up.
+    assert found._jdf.queryExecution().analyzed().toString().count("Join ") == 2
+
+
 def test_appeals_reach_each_household_once(spark, data_root):
     for folder in ("sf0.001", "odd"):
         data_dir = f"{data_root}/{folder}"
