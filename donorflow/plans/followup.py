@@ -27,8 +27,9 @@ def issue_statements(t: DonorTables, out_dir: str, rules: Rules = DEFAULT_RULES)
 
     out_dir gets the folders statements and lines, both divided by year, and set_aside,
     which holds every other paid line with its reason. An existing folder is an error.
+    The judged lines are written down first, as all three folders are made from them.
     """
-    judged = judged_lines(t, rules)
+    judged = stored(judged_lines(t, rules), "judged-lines")
     spark = judged.sparkSession
     issued = statements.statement_totals(judged).join(contact_details(t, rules), "patron_id", "left").select(
         "patron_id", "year", "first_name", "last_name", "company", "email", "lines", "total"

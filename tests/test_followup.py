@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
@@ -32,6 +33,20 @@ def test_statements_and_lines_set_aside_hold_every_paid_line_once(spark, data_ro
         assert (issued[key].lines, issued[key].total) == (len(own), sum(r.amount for r in own))
 
 
+def test_statements_read_each_gift_line_once(spark, data_root):
+    t = read_donor_tables(spark, f"{data_root}/odd")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    donations = t.donations.mapInArrow(counted, t.donations.schema)
+    followup.issue_statements(replace(t, donations=donations), new_work_dir(spark, "statement-test"))
+    assert read.value == t.donations.count()
+
+
 def test_corrections_lead_from_the_old_statements_to_the_new(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     totals = lambda t: {(r.patron_id, r.year): (r.lines, r.total) for r in followup.statements.statement_totals(followup.judged_lines(t)).collect()}
