@@ -2,7 +2,6 @@
 
 import random
 from collections import Counter
-from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
@@ -12,7 +11,7 @@ from donorflow.operators import giving, households, reports
 from donorflow.plans import followup, migration
 from donorflow.plans import reports as report_plans
 from donorflow.plans.core import merged_profiles
-from donorflow.sources.tables import read_donor_tables, read_next_export
+from donorflow.sources.tables import EXPECTED_COLUMNS, DonorTables, read_donor_tables, read_next_export, scan_donations
 from donorflow.session import new_work_dir
 
 
@@ -33,8 +32,15 @@ def test_statements_and_lines_set_aside_hold_every_paid_line_once(spark, data_ro
         assert (issued[key].lines, issued[key].total) == (len(own), sum(r.amount for r in own))
 
 
-def test_statements_read_each_gift_line_once(spark, data_root):
-    t = read_donor_tables(spark, f"{data_root}/odd")
+def test_statements_read_each_gift_line_once(spark):
+    rows = {  # made up for the test
+        "constituents": [(n, n, "Ada", "Moss") + (None,) * 7 for n in range(9)],
+        "emails": [(n, n, f"ada{n}@example.org") for n in range(9)],
+        "donations": [(n, n % 11, "$5.00", "2021-05-01", "Card", "Gala", "Paid", None) for n in range(60)],
+        "tag_mapping": [],
+        "domain_status": [("example.org", True)],
+    }
+    made = {name: spark.createDataFrame(rows[name], ", ".join(map(" ".join, columns))) for name, columns in EXPECTED_COLUMNS.items()}
     read = spark.sparkContext.accumulator(0)
 
     def counted(batches):
@@ -42,9 +48,9 @@ def test_statements_read_each_gift_line_once(spark, data_root):
             read.add(batch.num_rows)
             yield batch
 
-    donations = t.donations.mapInArrow(counted, t.donations.schema)
-    followup.issue_statements(replace(t, donations=donations), new_work_dir(spark, "statement-test"))
-    assert read.value == t.donations.count()
+    donations = scan_donations(made["donations"].mapInArrow(counted, made["donations"].schema))
+    followup.issue_statements(DonorTables(**{**made, "donations": donations}), new_work_dir(spark, "statement-test"))
+    assert read.value == 60
 
 
 def test_corrections_lead_from_the_old_statements_to_the_new(spark, data_root):
