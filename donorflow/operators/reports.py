giving_subtotals: count donors without copying their rows

Symptom: giving_subtotals spilled to disk on large gift tables.
Evidence: On 38 million gift lines, 5.8 of 6.1 GB spilled came from one step, which copied each donor's rows for all eight choices of columns and grouped the copies by donor.
Fix: Each donor's rows are put in order, and the donor is counted in the first row of each group, so only sums are copied for the choices.
Effect: at 1 GB of input CPU 2567 -> 491 s, shuffle 1.75 -> 1.75 GB, spill 5.68 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 162 -> 16 s, peak JVM execution memory of a task 2987 -> 1040 MB; at 6 GB of input CPU 13116 -> 2684 s, shuffle 10.49 -> 10.49 GB, spill 35.42 -> 0.00 GB, read 1.90 -> 1.90 GB, longest task 142 -> 26 s, peak JVM execution memory of a task 3591 -> 940 MB; with hot keys, at 1 GB of input CPU 2194 -> 705 s, shuffle 1.76 -> 1.76 GB, spill 5.60 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 139 -> 23 s, peak JVM execution memory of a task 2987 -> 1040 MB.

@@ -7,8 +7,6 @@ by Spark and never collected by the caller.
 
 from __future__ import annotations
 
-from itertools import product
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -478,22 +476,39 @@ def giving_subtotals(paid: DataFrame) -> DataFrame:
 
     by_campaign, by_method and by_year tell whether a row is grouped by the column, so a
     missing value is told apart from a subtotal. All choices come from one
-    table that holds a row for each donor and finest group. It is dealt out by donor, so
-    that each task finds its donors' groups of all choices by itself, and only sums leave it.
+    table that holds a row for each donor and finest group. A donor is counted in the first
+    of their rows that belongs to a group, so only sums are copied for the choices.
     """
     ways = {"campaign": "by_campaign", "payment_method": "by_method", "year": "by_year"}
-    finest = (
+    rows = (
         paid.withColumn("year", F.year("gift_date"))
         .groupBy(*ways, "patron_id")
         .agg(F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("total"))
     )
-    choices = F.array(*[F.struct(*[F.lit(by).alias(flag) for by, flag in zip(chosen, ways.values())]) for chosen in product([True, False], repeat=3)])
-    groups = finest.repartition("patron_id").select(*ways, "patron_id", "lines", "total", F.inline(choices)).select(
-        *ways.values(), *[F.when(F.col(flag), F.col(column)).alias(column) for column, flag in ways.items()], "patron_id", "lines", "total"
-    )
-    keys = [*ways.values(), *ways]
-    return groups.groupBy(*keys, "patron_id").agg(F.sum("lines").alias("lines"), F.sum("total").alias("total")).groupBy(*keys).agg(
+    columns, donors = [*ways], {}
+    for turn in range(3):  # whatever columns are chosen, one of these orders starts with them
+        order = columns[turn:] + columns[:turn]
+        of_donor = Window.partitionBy("patron_id").orderBy(*order)
+        first = F.row_number().over(of_donor) == 1
+        firsts = {(): first}
+        for n, column in enumerate(order, 1):
+            first = first | ~F.col(column).eqNullSafe(F.lag(column).over(of_donor))
+            firsts[tuple(sorted(order[:n]))] = first
+        donors |= {chosen: "_".join(["donors", *chosen]) for chosen in firsts}
+        rows = rows.withColumns({donors[chosen]: first for chosen, first in firsts.items()})
+    sums = rows.groupBy(*ways).agg(
+        F.sum("lines").alias("lines"), F.sum("total").alias("total"),
+        *[F.count_if(F.col(name) & _has_donor()).alias(name) for name in donors.values()],
+    )
+    choices = F.array(*[
+        F.struct(*[F.lit(column in chosen).alias(flag) for column, flag in ways.items()], F.col(name).alias("donors"))
+        for chosen, name in donors.items()
+    ])
+    groups = sums.select(*ways, "lines", "total", F.inline(choices)).select(
+        *ways.values(), *[F.when(F.col(flag), F.col(column)).alias(column) for column, flag in ways.items()], "lines", "total", "donors"
+    )
+    return groups.groupBy(*ways.values(), *ways).agg(
         F.sum("lines").alias("lines"),
         F.coalesce(F.sum("total"), F.lit(0)).cast("decimal(28,2)").alias("total"),
-        F.count("patron_id").alias("donors"),
+        F.sum("donors").alias("donors"),
     )

@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 from decimal import Decimal
+from itertools import product
 
 import pytest
 
@@ -313,3 +314,29 @@ def test_refunds_take_the_latest_open_gift(spark):
     assert len(found) == len(expected) and set(found) == expected
     assert sum(row[4] is not None for row in found) > 200
     assert refunds.refund_matches(df.limit(0)).count() == 0
+
+
+def test_subtotals_count_each_donor_once_without_copying_their_rows(spark):
+    gifts = [
+        (1, "Gala", "Card", 2020, "5.00"), (1, "Gala", "Card", 2020, "5.00"), (1, "Gala", "Cash", 2021, None), (1, None, "Card", 2021, "1.00"),
+        (2, None, None, None, "2.50"), (2, None, "Card", 2020, "-1.00"), (2, "", "Cash", 2020, "3.00"), (2, "Gala", "Cash", 2020, "7.00"),
+        (None, "Gala", "Card", 2020, "4.00"), (None, None, None, None, None), (None, "Alone", None, 2022, None),
+    ]
+    paid = spark.createDataFrame(gifts, "patron_id bigint, campaign string, payment_method string, year int, amount string").select(
+        "patron_id", "campaign", "payment_method", F.make_date("year", F.lit(3), F.lit(1)).alias("gift_date"), F.col("amount").cast("decimal(18,2)")
+    )
+    expected = {}
+    for patron, *values, amount in gifts:
+        for by in product([True, False], repeat=3):
+            group = expected.setdefault((*by, *[v if chosen else None for v, chosen in zip(values, by)]), [0, Decimal("0.00"), set()])
+            group[0] += 1
+            group[1] += Decimal(amount or 0)
+            group[2] |= {patron} - {None}
+    found = reports.giving_subtotals(paid)
+    assert sorted(map(str, (tuple(r) for r in found.collect()))) == sorted(
+        str((*key, lines, total, len(donors))) for key, (lines, total, donors) in expected.items()
+    )
+    assert reports.giving_subtotals(paid.limit(0)).count() == 0
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [part.split("]")[0] for part in plan.split("Aggregate [")[1:]]
+    assert sum("patron_id" in columns for columns in grouped) == 1
