@@ -49,13 +49,13 @@ def find_bursts(pieces: DataFrame, minutes: int = 60) -> DataFrame:
 
     Only the first and the last piece of a patron's day can go on in another day. So
     what is ordered for a patron as a whole has two rows a day at most, however many lines it has.
+    Each piece between them is a group of its own.
     """
     day = Window.partitionBy("patron_id", "day").orderBy("burst_start")
-    daily = within_days(pieces, minutes).withColumn(
-        "border", F.lag("burst_start").over(day).isNull() | F.lead("burst_start").over(day).isNull()
-    )
-    across = joined_pieces(daily.where("border"), ["patron_id"], minutes)
-    return daily.where("not border").select(*COLUMNS).unionByName(across.select(*COLUMNS)).where("lines > 1")
+    border = F.lag("burst_start").over(day).isNull() | F.lead("burst_start").over(day).isNull()
+    daily = within_days(pieces, minutes).withColumn("between", F.when(~border, F.col("burst_start")))
+    possible = daily.where("between is null or lines > 1")
+    return joined_pieces(possible, ["patron_id", "between"], minutes).where("lines > 1").select(*COLUMNS)
 
 
 def donation_bursts(

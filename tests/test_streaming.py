@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import random
 import tempfile
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -191,6 +192,20 @@ def test_bursts_are_the_same_however_lines_arrive(spark):
     assert sorted((*r[:4], float(r.total)) for r in found.collect()) == want and len(want) > 10
 
 
+def test_pieces_of_bursts_are_joined_in_one_pass(spark):
+    t0 = dt.datetime(2021, 3, 1)
+    hours = [(1, 1.0), (1, 1.5), (1, 5.0), (1, 9.0), (1, 9.5), (1, 23.5), (1, 24.0), (1, 24.5), (2, 3.0), (2, 30.0)]
+    pieces = spark.createDataFrame(
+        [(patron, t0 + dt.timedelta(hours=h), t0 + dt.timedelta(hours=h), 1, Decimal(2)) for patron, h in hours], bursts.BURSTS
+    )
+    found = bursts.find_bursts(pieces)
+    assert sorted((r.patron_id, (r.burst_start - t0) / dt.timedelta(hours=1), r.lines, r.total) for r in found.collect()) == [
+        (1, 1.0, 2, 4), (1, 9.0, 2, 4), (1, 23.5, 3, 6)
+    ]
+    assert bursts.find_bursts(pieces.limit(0)).count() == 0
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
+
+
 def test_summaries_keep_two_versions_of_a_bucket_at_most(spark):
     t0, work = dt.datetime(2021, 1, 1), tempfile.mkdtemp(prefix="versions-")
     for day in range(6):
