@@ -242,3 +242,21 @@ def test_lines_delivered_again_are_found_by_their_number_alone(spark):
     # Only lines that come more than once are dealt out as a whole.
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "RepartitionByExpression" not in plan
+
+
+def test_lines_of_a_batch_are_read_twice_at_most(spark):
+    work, read, t0 = tempfile.mkdtemp(prefix="reads-"), spark.sparkContext.accumulator(0), dt.datetime(2021, 1, 1)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    def batch(numbers):
+        rows = [_line(n, 1, "$1.00", "2021-01-01", "Paid", t0) for n in numbers]
+        return spark.createDataFrame(spark.sparkContext.parallelize(rows, 3).map(counted), D_SCHEMA, verifySchema=False)
+
+    assert gifts.new_lines(batch([1, 2, 2, None]), 0, f"{work}/lines").count() == 3
+    before = read.value
+    found = gifts.new_lines(batch([2, 3, 4, 4, 4, 5, None, None]), 1, f"{work}/lines")
+    assert sorted(r.row_seq or 0 for r in found.collect()) == [0, 3, 4, 5]
+    assert read.value - before <= 2 * 8
